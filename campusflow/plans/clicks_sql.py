@@ -102,3 +102,7 @@ FROM valid GROUP BY uid
 EXACT_DAILY_USERS_SQL = CLICK_EVENTS_CTE + "SELECT day, count(DISTINCT uid) AS users FROM timed GROUP BY day"
 
 EXACT_CLICK_COUNTS_SQL = CLICK_EVENTS_CTE + "SELECT os_type, click_count FROM valid"
+
+RUNNING_TOTALS_SQL = CLICK_EVENTS_CTE + """
+SELECT uid, CAST(sum(click_count) AS BIGINT) AS click_count, count(*) AS row_count FROM valid GROUP BY uid
+"""
