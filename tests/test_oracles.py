@@ -1,0 +1,86 @@
+"""Every job with a reference SQL statement must return the same rows as DuckDB over the same
+tables, on the small scale and on the table copy with nulls, repeated rows and repeated keys."""
+
+import pytest
+
+from campusflow.plans import (calendar, calendar_sql, categories, categories_sql, clicks, clicks_sql,
+                              course_catalog, course_catalog_sql, courses, courses_sql, landing, landing_sql,
+                              offsets, offsets_sql, words, words_sql)
+from campusflow.streaming import clicks as click_streams
+from campusflow.streaming import words as word_streams
+
+from .helpers import assert_same, duck
+
+JOBS = [
+    (courses.course_lines_parse, courses_sql.COURSE_LINES_PARSE_SQL),
+    (courses.course_type_level_totals, courses_sql.TYPE_LEVEL_TOTALS_SQL),
+    (courses.course_level_totals, courses_sql.LEVEL_TOTALS_SQL),
+    (courses.course_level_totals_with_extras, courses_sql.LEVEL_TOTALS_WITH_EXTRAS_SQL),
+    (courses.course_level_join, courses_sql.LEVEL_INNER_JOIN_SQL),
+    (courses.course_level_left_join, courses_sql.LEVEL_LEFT_JOIN_SQL),
+    (courses.course_level_right_join, courses_sql.LEVEL_RIGHT_JOIN_SQL),
+    (courses.course_level_lookup, courses_sql.LEVEL_LOOKUP_SQL),
+    (courses.course_top_groups, courses_sql.TOP_GROUPS_SQL),
+    (courses.course_daily_type_totals, courses_sql.DAILY_TYPE_TOTALS_SQL),
+    (courses.course_report, courses_sql.LEVEL_INNER_JOIN_SQL),
+    (course_catalog.course_catalog_snapshot_totals, course_catalog_sql.SNAPSHOT_TOTALS_SQL),
+    (course_catalog.explode_multivalue, course_catalog_sql.EXPLODE_MULTIVALUE_SQL),
+    (course_catalog.join_fields, course_catalog_sql.JOIN_FIELDS_SQL),
+    (course_catalog.shift_days, course_catalog_sql.SHIFT_ONE_DAY_SQL),
+    (course_catalog.course_calendar_fields, course_catalog_sql.CALENDAR_FIELDS_SQL),
+    (clicks.click_event_parse, clicks_sql.CLICK_EVENT_PARSE_SQL),
+    (clicks.click_totals_map, clicks_sql.CLICK_TOTALS_MAP_SQL),
+    (clicks.click_window_totals, clicks_sql.CLICK_WINDOW_TOTALS_SQL),
+    (clicks.click_daily_totals, clicks_sql.CLICK_DAILY_TOTALS_SQL),
+    (clicks.click_calendar_report, clicks_sql.CLICK_CALENDAR_REPORT_SQL),
+    (clicks.hours_between, clicks_sql.HOURS_BETWEEN_SQL),
+    (clicks.previous_day_slice, clicks_sql.PREVIOUS_DAY_SLICE_SQL),
+    (clicks.week_bounds, clicks_sql.WEEK_BOUNDS_SQL),
+    (clicks.month_bounds, clicks_sql.MONTH_BOUNDS_SQL),
+    (clicks.epoch_to_date_time, clicks_sql.EPOCH_TO_DATE_TIME_SQL),
+    (clicks.user_click_profile, clicks_sql.USER_CLICK_PROFILE_SQL),
+    (offsets.message_redelivery_dedup, offsets_sql.MESSAGE_REDELIVERY_DEDUP_SQL),
+    (offsets.log_end_offsets, offsets_sql.LOG_END_OFFSETS_SQL),
+    (offsets.consumer_lag, offsets_sql.CONSUMER_LAG_SQL),
+    (offsets.consumer_resume_offsets, offsets_sql.CONSUMER_RESUME_OFFSETS_SQL),
+    (offsets.consumer_backlog_messages, offsets_sql.CONSUMER_BACKLOG_MESSAGES_SQL),
+    (words.tokenize, words_sql.TOKENIZE_SQL),
+    (words.word_count, words_sql.WORD_COUNT_SQL),
+    (words.text_file_word_count, words_sql.TEXT_FILE_WORD_COUNT_SQL),
+    (calendar.dim_date_text_to_parquet, calendar_sql.TEXT_TO_PARQUET_SQL),
+    (calendar.dim_date_typed_quarter, calendar_sql.TYPED_QUARTER_SQL),
+    (calendar.dim_date_dynamic_quarter, calendar_sql.DYNAMIC_QUARTER_SQL),
+    (calendar.dim_date_quarter_query, calendar_sql.QUARTER_QUERY_SQL),
+    (calendar.dim_date_quarter_partitions, calendar_sql.QUARTER_PARTITIONS_SQL),
+    (calendar.dim_date_month_stats, calendar_sql.MONTH_STATS_SQL),
+    (calendar.dim_date_month_first, calendar_sql.MONTH_FIRST_SQL),
+    (calendar.dim_date_json_append, calendar_sql.JSON_APPEND_SQL),
+    (calendar.dim_date_jdbc_roundtrip, calendar_sql.MONTH_FIRST_SQL),
+    (calendar.dim_date_hive_load, calendar_sql.HIVE_LOAD_SQL),
+    (calendar.dim_date_derived_columns, calendar_sql.DERIVED_COLUMNS_SQL),
+    (calendar.dim_date_pipe_export, calendar_sql.PIPE_EXPORT_SQL),
+    (landing.ingest_incremental, landing_sql.INGEST_INCREMENTAL_SQL),
+    (landing.ingest_by_path_token, landing_sql.INGEST_BY_PATH_TOKEN_SQL),
+    (landing.file_inventory, landing_sql.FILE_INVENTORY_SQL),
+    (landing.consolidate_dataset, landing_sql.CONSOLIDATE_DATASET_SQL),
+    (categories.flatten_hierarchy, categories_sql.FLATTEN_HIERARCHY_SQL),
+    (categories.category_parent_join, categories_sql.CATEGORY_PARENT_JOIN_SQL),
+    (click_streams.click_running_totals, clicks_sql.RUNNING_TOTALS_SQL),
+    (word_streams.stream_word_count, words_sql.WORD_COUNT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
+def test_small_scale(spark, small_dir, job, sql):
+    assert_same(job(spark, small_dir), duck(small_dir), sql)
+
+
+@pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
+def test_odd_rows(spark, odd_dir, job, sql):
+    assert_same(job(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_top_groups_order(spark, small_dir):
+    got = [tuple(r) for r in courses.course_top_groups(spark, small_dir).orderBy("rank").collect()]
+    want = duck(small_dir).execute(courses_sql.TOP_GROUPS_SQL).fetchall()
+    assert got == [tuple(r) for r in want]
