@@ -25,57 +25,61 @@ _NUMERIC = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 _MIN_MS, _MAX_MS = -62135596800000, 253402300799999
 
 
-def _json_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
-def _whole_number(v: Column, digits_pattern: str) -> Column:
-    """A JSON number truncated toward zero, or a string of digits, as ``bigint``; else null."""
-    t = _json_type(v)
+def _whole_number(v: Column, t: Column, digits_pattern: str) -> Column:
+    """A JSON number truncated toward zero, or a string of digits, as ``bigint``; else null.
+    ``t`` is the value's JSON type name."""
     as_number = F.try_variant_get(v, "$", "decimal(38,9)").try_cast("bigint")
     as_text = strict_long(F.try_variant_get(v, "$", "string"), digits_pattern)
     return F.when(t.rlike(_NUMERIC), as_number).when(t == "STRING", as_text)
 
 
-def click_fields(value) -> Column:
-    """Parse a message value into a struct of typed click fields.
-
-    Fields: ``uid`` (null unless a JSON string), ``click_count`` (bigint), ``event_ms`` (bigint),
-    ``event_time`` (timestamp), ``os_type`` (null unless a JSON string).
-    """
-    j = F.from_json(_col(value), CLICK_EVENT_SCHEMA)
-    uid = F.when(_json_type(j["uid"]) == "STRING", F.try_variant_get(j["uid"], "$", "string"))
-    os_type = F.when(_json_type(j["os_type"]) == "STRING", F.try_variant_get(j["os_type"], "$", "string"))
-    click_count = _whole_number(j["click_count"], "^-?[0-9]+$")
-    event_ms = _whole_number(j["event_time"], "^[0-9]+$")
-    event_time = F.when(event_ms.between(_MIN_MS, _MAX_MS), F.timestamp_millis(event_ms))
-    return F.struct(
-        uid.alias("uid"),
-        click_count.alias("click_count"),
-        F.when(event_time.isNotNull(), event_ms).alias("event_ms"),
-        event_time.alias("event_time"),
-        os_type.alias("os_type"),
-    )
-
-
-def reject_reason(value, fields) -> Column:
+def reject_reason(value, uid, click_count) -> Column:
     """Why a message is not a valid click event; null when it is valid."""
-    value, fields = _col(value), _col(fields)
+    value, uid, click_count = _col(value), _col(uid), _col(click_count)
     return (
         F.when(value.isNull(), F.lit("null_value"))
-        .when(fields["uid"].isNull() | (fields["uid"] == ""), F.lit("missing_uid"))
-        .when(fields["click_count"].isNull(), F.lit("bad_click_count"))
+        .when(uid.isNull() | (uid == ""), F.lit("missing_uid"))
+        .when(click_count.isNull(), F.lit("bad_click_count"))
     )
 
 
 def parse_click_messages(messages: DataFrame) -> DataFrame:
-    """Add the parsed click fields and a ``reason`` column to message rows.
+    """Add typed click fields and a ``reason`` column to message rows.
 
-    Keeps every input column; rows with a null ``reason`` are valid events.
+    Adds ``uid``, ``click_count`` (bigint), ``event_ms`` (bigint), ``event_time`` (timestamp)
+    and ``os_type``; rows with a null ``reason`` are valid events. The value is parsed once per
+    row and each field's JSON type is read once: the steps are separate projections, which the
+    optimizer keeps apart because each later step uses a parsed field more than once.
     """
-    parsed = messages.withColumn("_click", click_fields("value"))
-    return parsed.select(
-        *messages.columns,
-        *[F.col(f"_click.{name}").alias(name) for name in ("uid", "click_count", "event_ms", "event_time", "os_type")],
-        reject_reason("value", "_click").alias("reason"),
+    keep = messages.columns
+    fields = ("uid", "click_count", "event_time", "os_type")
+    parsed = messages.withColumn("_j", F.from_json("value", CLICK_EVENT_SCHEMA))
+    typed = parsed.select(*keep, *[F.col(f"_j.{f}").alias(f"_v_{f}") for f in fields],
+                          *[F.schema_of_variant(F.col(f"_j.{f}")).alias(f"_t_{f}") for f in fields])
+    values = typed.select(
+        *keep,
+        F.when(F.col("_t_uid") == "STRING", F.try_variant_get("_v_uid", "$", "string")).alias("uid"),
+        _whole_number(F.col("_v_click_count"), F.col("_t_click_count"), "^-?[0-9]+$").alias("click_count"),
+        _whole_number(F.col("_v_event_time"), F.col("_t_event_time"), "^[0-9]+$").alias("_ms"),
+        F.when(F.col("_t_os_type") == "STRING", F.try_variant_get("_v_os_type", "$", "string")).alias("os_type"),
+    )
+    in_range = F.col("_ms").between(_MIN_MS, _MAX_MS)
+    return values.select(
+        *keep, "uid", "click_count",
+        F.when(in_range, F.col("_ms")).alias("event_ms"),
+        F.when(in_range, F.timestamp_millis("_ms")).alias("event_time"),
+        "os_type",
+        reject_reason("value", "uid", "click_count").alias("reason"),
     )
+
+
+def valid_click_events(parsed: DataFrame) -> DataFrame:
+    """The valid rows of :func:`parse_click_messages`, without ``reason`` and the raw ``value``.
+
+    Rows are emitted by a generator (zero or one row per message) rather than kept by a filter.
+    A filter on parsed fields would be moved by the optimizer below the parsing projection and
+    below deduplication, re-parsing every message inside the filter; a generator's output
+    cannot be moved, so each message is parsed once.
+    """
+    fields = [c for c in parsed.columns if c not in ("reason", "value")]
+    return parsed.select(F.inline(F.when(F.col("reason").isNull(), F.array(F.struct(*fields)))))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import tables
-from ..functions.clicks import CLICK_TOPIC, parse_click_messages
+from ..functions.clicks import CLICK_TOPIC, parse_click_messages, valid_click_events
 from ..functions.timefmt import date_key, format_instant, local_date
 from ..session import new_work_dir
 from ..sources.messages import load_messages, topic_messages
@@ -31,7 +31,7 @@ def click_messages(messages: DataFrame, topic: str = CLICK_TOPIC) -> DataFrame:
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull())
+    return valid_click_events(parsed)
 
 
 def timed_events(parsed: DataFrame) -> DataFrame:

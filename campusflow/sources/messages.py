@@ -22,10 +22,12 @@ def load_messages(spark: SparkSession, folder: str) -> DataFrame:
 def topic_messages(messages: DataFrame, topic: str) -> DataFrame:
     """Messages of one topic, each position once.
 
-    The topic test is pushed into the Parquet scan; deduplication is a hash aggregate on the
-    position, partially applied before the shuffle.
+    The topic test is pushed into the Parquet scan. Copies of a position are identical in every
+    column, so deduplication is a ``distinct`` over the rows: a hash aggregate with every column
+    as key, partially applied before the shuffle (keeping one value per position would need a
+    string aggregation buffer, which forces a sort-based aggregate).
     """
-    return messages.where(F.col("topic") == topic).dropDuplicates(list(POSITION))
+    return messages.where(F.col("topic") == topic).distinct()
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: str, starting_offsets: str = "latest",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.clicks import CLICK_TOPIC, parse_click_messages
+from ..functions.clicks import CLICK_TOPIC, parse_click_messages, valid_click_events
 from ..session import new_work_dir
 from . import store
 from .sources import distinct_positions, file_message_stream, table_stream_path
@@ -38,8 +38,7 @@ class ClickTotalsPaths:
 
 def running_totals(messages: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """All-time totals per user over a message stream (a streaming aggregation)."""
-    parsed = parse_click_messages(distinct_positions(messages, CLICK_TOPIC, redelivery_horizon))
-    valid = parsed.where(F.col("reason").isNull())
+    valid = valid_click_events(parse_click_messages(distinct_positions(messages, CLICK_TOPIC, redelivery_horizon)))
     return valid.groupBy("uid").agg(
         F.sum("click_count").cast("bigint").alias("click_count"), F.count(F.lit(1)).alias("row_count"))
 
@@ -95,7 +94,7 @@ def click_running_totals(spark: SparkSession, folder: str, root: str | None = No
 
 def batch_totals(batch: DataFrame) -> DataFrame:
     """Clicks and events per user within one micro-batch."""
-    parsed = parse_click_messages(batch).where(F.col("reason").isNull())
+    parsed = valid_click_events(parse_click_messages(batch))
     return parsed.groupBy("uid").agg(F.sum("click_count").cast("bigint").alias("clicks"),
                                      F.count(F.lit(1)).alias("events"))
 
