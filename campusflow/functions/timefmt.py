@@ -43,3 +43,25 @@ def date_key(d) -> Column:
 def instant_from_millis(ms) -> Column:
     """The instant of an epoch-milliseconds number."""
     return F.timestamp_millis(_col(ms))
+
+
+_DAY_OR_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+
+
+def parse_day_or_time(text, zone: str = "UTC") -> Column:
+    """Read ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` (midnight) as an instant in ``zone``.
+
+    Null when the text has neither form or names a day or time that does not exist, such as
+    ``2017-02-31``; nothing is rolled over into the next month.
+    """
+    text = _col(text)
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, _DAY_OR_TIME, i)
+
+    def clock(i: int) -> Column:
+        return F.when(part(i) == "", F.lit(0)).otherwise(part(i).cast("int"))
+
+    made = F.try_make_timestamp(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
+                                clock(4), clock(5), clock(6).cast("decimal(8,6)"), F.lit(zone))
+    return F.when(text.rlike(_DAY_OR_TIME), made)

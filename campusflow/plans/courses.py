@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from .. import tables
 from ..functions.numbers import strict_long
+from ..functions.timefmt import format_instant, parse_day_or_time
 from ..operators.joins import flagged_join, one_match_lookup
 from ..operators.ordering import top_k
 from ..session import new_work_dir
@@ -218,3 +219,17 @@ def write_course_report(spark: SparkSession, files: DataFrame, out_dir: str, no_
 def course_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     files = tables.load(spark, folder, "course_files")
     return write_course_report(spark, files, out_dir or new_work_dir(spark, "course_report"))
+
+
+def normalized_times(files: DataFrame) -> DataFrame:
+    """Each distinct in_time text of nine-field lines in any data file, parsed in UTC and
+    rendered back as ``yyyy-MM-dd HH:mm:ss``; impossible or malformed values give nulls."""
+    pieces = file_pieces(data_files(files), "file_path").withColumn("_f", F.split("line", ",", -1))
+    raw = pieces.where(F.size("_f") == 9).select(F.get(F.col("_f"), 8).alias("raw")).distinct()
+    ts = parse_day_or_time("raw", "UTC")
+    return raw.select("raw", ts.alias("ts")).select(
+        "raw", "ts", format_instant("ts", "yyyy-MM-dd HH:mm:ss", "UTC").alias("normalized"))
+
+
+def normalize_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    return normalized_times(tables.load(spark, folder, "course_files"))

@@ -85,3 +85,19 @@ DAILY_TYPE_TOTALS_SQL = SNAPSHOT_LINES_CTE + """
 SELECT snapshot_day, type, level, CAST(sum(student) AS BIGINT) AS students, count(*) AS courses
 FROM valid GROUP BY snapshot_day, type, level
 """
+
+NORMALIZE_TIMESTAMPS_SQL = r"""
+WITH pieces AS (
+  SELECT unnest(string_split(content, chr(10))) AS piece FROM course_files
+  WHERE starts_with(regexp_extract(file_path, '[^/]*$'), 'part-')
+), fields AS (
+  SELECT string_split(CASE WHEN ends_with(piece, chr(13)) THEN piece[1:len(piece) - 1] ELSE piece END, ',') AS f
+  FROM pieces
+), raws AS (SELECT DISTINCT f[9] AS raw FROM fields WHERE len(f) = 9),
+parsed AS (
+  SELECT raw, CASE WHEN regexp_full_match(raw, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+                   THEN coalesce(try_strptime(raw, '%Y-%m-%d %H:%M:%S'), try_strptime(raw, '%Y-%m-%d')) END AS ts
+  FROM raws
+)
+SELECT raw, ts, strftime(ts, '%Y-%m-%d %H:%M:%S') AS normalized FROM parsed
+"""

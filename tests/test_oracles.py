@@ -23,6 +23,7 @@ JOBS = [
     (courses.course_top_groups, courses_sql.TOP_GROUPS_SQL),
     (courses.course_daily_type_totals, courses_sql.DAILY_TYPE_TOTALS_SQL),
     (courses.course_report, courses_sql.LEVEL_INNER_JOIN_SQL),
+    (courses.normalize_timestamps, courses_sql.NORMALIZE_TIMESTAMPS_SQL),
     (course_catalog.course_catalog_snapshot_totals, course_catalog_sql.SNAPSHOT_TOTALS_SQL),
     (course_catalog.explode_multivalue, course_catalog_sql.EXPLODE_MULTIVALUE_SQL),
     (course_catalog.join_fields, course_catalog_sql.JOIN_FIELDS_SQL),
