@@ -9,14 +9,18 @@ cycle are dropped once their segment repeats a node. Each round's state is store
 checkpoint folder, which cuts the plan's lineage and survives lost executors.
 
 Pre-order ranks follow from subtree sizes: a node's offset below its parent is one plus the
-sizes of its earlier siblings, and its rank is the sum of the offsets along its path.
+sizes of its earlier siblings, and its rank is the sum of the offsets along its path. Sibling
+sums use :func:`campusflow.operators.prefix.exclusive_running_sum`, so a parent with a huge
+number of children is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .prefix import exclusive_running_sum
+
 
 def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str, max_rounds: int = 64) -> DataFrame:
     """``(id, path)`` for every node whose parent chain ends at a root (null parent)."""
@@ -46,9 +50,9 @@ def flatten_forest(nodes: DataFrame, id_col: str, parent_col: str, sibling_order
     pairs = paths.select(id_col, F.posexplode("path").alias("level", "anc"))
     sizes = pairs.groupBy("anc").agg(F.count(F.lit(1)).alias("size"))
     placed = paths.join(nodes, id_col).join(sizes.withColumnRenamed("anc", id_col), id_col)
-    siblings = Window.partitionBy(parent_col).orderBy(*sibling_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = placed.where(F.size("path") > 1).select(
-        F.col(id_col).alias("anc"), (F.coalesce(F.sum("size").over(siblings), F.lit(0)) + 1).alias("offset"))
+    children = placed.where(F.size("path") > 1).drop("path")
+    before = exclusive_running_sum(children, parent_col, sibling_order, "size", "_before")
+    offsets = before.select(F.col(id_col).alias("anc"), (F.col("_before") + 1).alias("offset"))
     ranks = pairs.where(F.col("level") > 0).join(offsets, "anc").groupBy(id_col).agg(
         F.sum("offset").alias("preorder"))
     return paths.join(ranks, id_col, "left").select(
