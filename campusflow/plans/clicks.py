@@ -202,10 +202,24 @@ def day_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("day").agg(F.count(F.lit(1)).alias("events"))
 
 
-def week_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    """ISO week (Monday to Sunday) of each event day."""
+def week_start(day, rule: str = "iso"):
+    """Monday of the week a day belongs to.
+
+    ``iso``: the Monday on or before the day. ``sunday_first``: weeks are counted from Sunday
+    but labelled Monday to Sunday, so a Sunday belongs to the Monday-to-Sunday week after it.
+    """
+    day = F.col(day) if isinstance(day, str) else day
+    if rule == "iso":
+        return F.date_trunc("week", day).cast("date")
+    if rule == "sunday_first":
+        return F.date_add(day, 2 - F.dayofweek(day))
+    raise ValueError(f"unknown week rule: {rule}")
+
+
+def week_bounds(spark: SparkSession, folder: str, rule: str = "iso") -> DataFrame:
+    """The Monday and Sunday of each event day's week (ISO weeks by default)."""
     days = day_counts(timed_events(_events(spark, folder)))
-    start = F.date_trunc("week", F.col("day")).cast("date")
+    start = week_start("day", rule)
     return days.select("day", start.alias("week_start"), F.date_add(start, 6).alias("week_end"), "events")
 
 

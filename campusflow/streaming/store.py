@@ -47,3 +47,29 @@ def with_baseline(totals: DataFrame, baseline: DataFrame | None, keys: Sequence[
 def compact(spark: SparkSession, store_dir: str, keys: Sequence[str], schema: str, batch_id: int, out_dir: str) -> None:
     """Write the current values as a single ``batch_id`` snapshot into a new store folder."""
     upsert_batch(current(spark, store_dir, keys, schema), batch_id, out_dir)
+
+
+def upsert_to_client(batch: DataFrame, client_factory, key: str, values, batch_size: int = 500) -> None:
+    """Write absolute values to an external key-value store, one connection per partition.
+
+    ``client_factory()`` is called on the executors and must return an object with
+    ``set_many(list[tuple[key, dict]])`` and ``close()``; writes are batched. Values are
+    absolute totals, so a retried task or a replayed batch writes the same values again.
+    """
+    values = list(values)
+
+    def write_partition(rows) -> None:
+        client = client_factory()
+        try:
+            pending = []
+            for row in rows:
+                pending.append((row[key], {v: str(row[v]) for v in values}))
+                if len(pending) >= batch_size:
+                    client.set_many(pending)
+                    pending = []
+            if pending:
+                client.set_many(pending)
+        finally:
+            client.close()
+
+    batch.select(key, *values).foreachPartition(write_partition)

@@ -63,3 +63,20 @@ def test_dynamic_names(spark, small_dir):
     lines = tables.load(spark, small_dir, "date_text")
     out = calendar.dynamic_columns(lines, ["a", "b", "c", "d", "e", "f"])
     assert out.columns == ["a", "b", "c", "d", "e", "f"] and set(dict(out.dtypes).values()) == {"string"}
+
+
+def test_csv_files_to_parquet_with_rejects(spark, scratch):
+    src = f"{scratch}/src"
+    # made-up export lines: good, short, non-numeric and an extra field
+    spark.createDataFrame([("19900105,1990,01,05,1,1",), ("19900106,1990,01",), ("x,1990,01,06,1,1",),
+                           ("19900107,1990,01,07,1,1",)], "value string").coalesce(1).write.text(src)
+    calendar.calendar_csv_to_parquet(spark, src, f"{scratch}/out", f"{scratch}/rej")
+    good = spark.read.parquet(f"{scratch}/out").orderBy("time_day").collect()
+    assert [(r.time_day, r.month, r.day) for r in good] == [(19900105, "01", "05"), (19900107, "01", "07")]
+    assert spark.read.parquet(f"{scratch}/rej").count() == 2
+
+
+def test_strict_text_conversion_fails_on_rejects(spark, odd_dir, scratch):
+    import pytest
+    with pytest.raises(ValueError):
+        calendar.calendar_text_to_parquet(tables.load(spark, odd_dir, "date_text"), f"{scratch}/t", f"{scratch}/r", strict=True)

@@ -64,3 +64,12 @@ def test_hours_rounding(spark):
     assert got["u"] == ("09:00:00", "09:07:30", 0.12)
     assert got["v"] == ("09:00:00", "17:30:00", 8.5)
     assert math.isclose(got["v"][2], 8.5)
+
+
+def test_week_rules(spark):
+    import datetime as dt
+    df = spark.createDataFrame([(dt.date(2017, 1, 8),), (dt.date(2017, 1, 9),)], "day date")
+    iso = [tuple(r) for r in df.select(clicks.week_start("day"), F.date_add(clicks.week_start("day"), 6)).collect()]
+    alt = [r[0] for r in df.select(clicks.week_start("day", "sunday_first")).collect()]
+    assert iso[0] == (dt.date(2017, 1, 2), dt.date(2017, 1, 8))
+    assert alt == [dt.date(2017, 1, 9), dt.date(2017, 1, 9)]

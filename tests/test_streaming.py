@@ -70,3 +70,33 @@ def test_batch_totals_sum_to_all_time(spark, small_dir, scratch):
     per_batch = click_streams.click_batch_totals(spark, small_dir, f"{scratch}/job")
     summed = per_batch.groupBy("uid").agg(F.sum("clicks").alias("click_count"), F.sum("events").alias("row_count"))
     assert _same(summed, _batch_totals(spark, small_dir))
+
+
+class _FileClient:
+    """A stand-in key-value client: records each write as a JSON line in a folder, since
+    partitions are written from separate worker processes."""
+
+    def __init__(self, folder):
+        import uuid
+        self.path = os.path.join(folder, f"{uuid.uuid4().hex}.jsonl")
+
+    def set_many(self, items):
+        import json
+        with open(self.path, "a") as f:
+            for key, value in items:
+                f.write(json.dumps([key, value]) + "\n")
+
+    def close(self):
+        pass
+
+
+def test_upsert_to_client_writes_absolute_values(spark, scratch):
+    import functools
+    import glob
+    import json
+    from campusflow.streaming.store import upsert_to_client
+    df = spark.createDataFrame([("a", 3, 2), ("b", 9, 1)], "uid string, click_count long, row_count long").repartition(2)
+    upsert_to_client(df, functools.partial(_FileClient, scratch), "uid", ["click_count", "row_count"], batch_size=1)
+    writes = sorted(tuple(json.loads(line)) for p in glob.glob(f"{scratch}/*.jsonl") for line in open(p))
+    assert [(k, v) for k, v in writes] == [("a", {"click_count": "3", "row_count": "2"}),
+                                          ("b", {"click_count": "9", "row_count": "1"})]
