@@ -248,3 +248,13 @@ def user_profile(events: DataFrame) -> DataFrame:
 
 def user_click_profile(spark: SparkSession, folder: str) -> DataFrame:
     return user_profile(valid_events(_events(spark, folder)))
+
+
+def reject_summary(parsed: DataFrame) -> DataFrame:
+    """Invalid click messages per UTC day of broker time and reason."""
+    rejects = parsed.where(F.col("reason").isNotNull())
+    return rejects.groupBy(local_date("ts", "UTC").alias("day"), "reason").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def click_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reject_summary(_events(spark, folder))

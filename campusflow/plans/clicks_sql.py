@@ -106,3 +106,13 @@ EXACT_CLICK_COUNTS_SQL = CLICK_EVENTS_CTE + "SELECT os_type, click_count FROM va
 RUNNING_TOTALS_SQL = CLICK_EVENTS_CTE + """
 SELECT uid, CAST(sum(click_count) AS BIGINT) AS click_count, count(*) AS row_count FROM valid GROUP BY uid
 """
+
+CLICK_REJECT_SUMMARY_SQL = CLICK_EVENTS_CTE + """
+, reasons AS (
+  SELECT CAST(timezone('UTC', ts) AS DATE) AS day,
+         CASE WHEN value IS NULL THEN 'null_value' WHEN uid IS NULL OR uid = '' THEN 'missing_uid'
+              WHEN click_count IS NULL THEN 'bad_click_count' END AS reason
+  FROM fields
+)
+SELECT day, reason, count(*) AS messages FROM reasons WHERE reason IS NOT NULL GROUP BY day, reason
+"""

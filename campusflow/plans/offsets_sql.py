@@ -47,3 +47,12 @@ CONSUMER_BACKLOG_MESSAGES_SQL = LOG_ENDS_CTE + """
 SELECT s.group_id, m.topic, m.partition, m."offset", m.ts, m.value
 FROM msgs m JOIN saved s ON m.topic = s.topic AND m.partition = s.partition AND m."offset" >= s.saved_offset
 """
+
+CONSUMER_COMMIT_REGRESSIONS_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, partition, committed_at, "offset" FROM consumer_offsets),
+o AS (
+  SELECT *, lag("offset") OVER (PARTITION BY group_id, topic, partition ORDER BY committed_at, "offset") AS previous_offset
+  FROM c
+)
+SELECT group_id, topic, partition, committed_at, "offset", previous_offset FROM o WHERE "offset" < previous_offset
+"""

@@ -43,3 +43,13 @@ def test_first_per_group_forms_agree(spark):
     a = first_per_group(df, ["g"], "d", "d", "total").select("g", "d", "total", "rn")
     b = first_per_group_window(df, ["g"], [F.col("d")], "d", "total").select("g", "d", "total", "rn")
     assert a.exceptAll(b).count() == 0
+
+
+def test_previous_in_group_with_a_hot_group(spark):
+    from campusflow.operators.prefix import previous_in_group
+    df = spark.range(0, 4000).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise((F.col("id") % 5).cast("string")).alias("g"),
+        (F.col("id") * 7919 % 4001).alias("k"), (F.col("id") % 97).alias("v"))
+    got = previous_in_group(df, ["g"], [F.col("k")], "v", "prev", partitions=12)
+    want = df.withColumn("prev", F.lag("v").over(Window.partitionBy("g").orderBy("k")))
+    assert got.select("g", "k", "v", "prev").exceptAll(want).count() == 0 and got.count() == 4000

@@ -45,6 +45,8 @@ JOBS = [
     (offsets.consumer_lag, offsets_sql.CONSUMER_LAG_SQL),
     (offsets.consumer_resume_offsets, offsets_sql.CONSUMER_RESUME_OFFSETS_SQL),
     (offsets.consumer_backlog_messages, offsets_sql.CONSUMER_BACKLOG_MESSAGES_SQL),
+    (offsets.consumer_commit_regressions, offsets_sql.CONSUMER_COMMIT_REGRESSIONS_SQL),
+    (clicks.click_reject_summary, clicks_sql.CLICK_REJECT_SUMMARY_SQL),
     (words.tokenize, words_sql.TOKENIZE_SQL),
     (words.word_count, words_sql.WORD_COUNT_SQL),
     (words.text_file_word_count, words_sql.TEXT_FILE_WORD_COUNT_SQL),
