@@ -37,7 +37,13 @@ def build_session(master: str = "local[*]", app_name: str = "campusflow", **conf
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set to a temporary one in local mode."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote session has no SparkContext; only the setting is visible
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

@@ -80,3 +80,21 @@ def test_strict_text_conversion_fails_on_rejects(spark, odd_dir, scratch):
     import pytest
     with pytest.raises(ValueError):
         calendar.calendar_text_to_parquet(tables.load(spark, odd_dir, "date_text"), f"{scratch}/t", f"{scratch}/r", strict=True)
+
+
+def test_merge_of_differing_schemas(spark, small_dir, scratch):
+    from campusflow.sources.text import read_parquet
+    dim = tables.load(spark, small_dir, "dim_date")
+    dim.where("quarter = 1").select("date", "year").write.parquet(f"{scratch}/quarter=1")
+    dim.where("quarter = 2").select("date", "year", "week").write.parquet(f"{scratch}/quarter=2")
+    merged = read_parquet(spark, scratch, merge_schema=True)
+    assert set(merged.columns) == {"date", "year", "week", "quarter"}
+    assert merged.where("quarter = 1 AND week IS NOT NULL").count() == 0
+    assert merged.where("quarter = 2 AND week IS NULL").count() == 0
+
+
+def test_command_line_runner(spark, small_dir, scratch, capsys):
+    from campusflow.__main__ import main
+    main(["plans.calendar.dim_date_derived_columns", small_dir, "--output", f"{scratch}/out", "--show", "2"])
+    assert spark.read.parquet(f"{scratch}/out").count() == tables.load(spark, small_dir, "dim_date").count()
+    assert "date_plus_month" in capsys.readouterr().out
