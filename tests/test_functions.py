@@ -4,8 +4,6 @@ import csv
 import datetime as dt
 import io
 
-from pyspark.sql import functions as F
-
 from campusflow.functions.clicks import parse_click_messages
 from campusflow.functions.numbers import strict_int, strict_long
 from campusflow.functions.text import csv_line, split_like_jvm, split_lines_any_terminator
@@ -110,4 +108,3 @@ def test_no_python_udfs_in_click_plan(spark):
     df = spark.createDataFrame([(1, '{"uid":"a","click_count":1}')], "offset long, value string")
     plan = parse_click_messages(df)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
