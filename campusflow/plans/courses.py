@@ -31,6 +31,9 @@ COURSE_FIELDS = ("type", "level", "title", "url", "image_path", "image_url", "st
 # The level text means "unknown".
 EXTRA_LEVELS = [("未知", 123, 456), ("未知1", 1231, 4561)]
 
+# How the report's CSV files write a null; the snapshot text uses "null" as ordinary text.
+REPORT_NULL = "\\N"
+
 DETAIL_SCHEMA = "type string, level string, students bigint, courses bigint"
 LEVELS_SCHEMA = "level string, level_students bigint, level_courses bigint"
 
@@ -191,7 +194,8 @@ def course_daily_type_totals(spark: SparkSession, folder: str) -> DataFrame:
 def write_course_report(spark: SparkSession, files: DataFrame, out_dir: str, no_match: str = "No match") -> DataFrame:
     """Run the whole report over a file table and write its outputs under ``out_dir``.
 
-    Outputs, each replaced on every run and written as one CSV file with a header:
+    Outputs, each replaced on every run and written as one CSV file with a header, nulls
+    written as ``\\N`` so that they stay apart from empty and ``null`` texts:
     ``rejects`` (file, line number, raw text, reason), ``type_level`` (sorted by type and
     students, both descending), ``levels`` (with the fixed rows), ``joined`` (inner join) and
     ``lookup`` (one row per detail row; misses carry ``no_match`` in ``lookup_status``).
@@ -201,18 +205,18 @@ def write_course_report(spark: SparkSession, files: DataFrame, out_dir: str, no_
     the files. Returns the inner-join rows.
     """
     parsed = parse_snapshot_lines(files)
-    write_csv(rejected_lines(parsed), f"{out_dir}/rejects", single_file=True)
+    write_csv(rejected_lines(parsed), f"{out_dir}/rejects", single_file=True, null_value=REPORT_NULL)
     detail = type_level_totals(valid_lines(parsed)).checkpoint(eager=True)
     levels = levels_with_extras(spark, level_totals(detail))
     ordered = detail.orderBy(F.col("type").desc(), F.col("students").desc(), F.col("level").asc())
-    write_csv(ordered, f"{out_dir}/type_level", single_file=True)
-    write_csv(levels, f"{out_dir}/levels", single_file=True)
+    write_csv(ordered, f"{out_dir}/type_level", single_file=True, null_value=REPORT_NULL)
+    write_csv(levels, f"{out_dir}/levels", single_file=True, null_value=REPORT_NULL)
     joined = level_join(detail, levels, "inner")
-    write_csv(joined, f"{out_dir}/joined", single_file=True)
+    write_csv(joined, f"{out_dir}/joined", single_file=True, null_value=REPORT_NULL)
     lookup = level_lookup(spark, detail, level_totals(detail)).withColumn(
         "lookup_status", F.when(F.col("matched"), F.lit("matched")).otherwise(F.lit(no_match))
     )
-    write_csv(lookup, f"{out_dir}/lookup", single_file=True)
+    write_csv(lookup, f"{out_dir}/lookup", single_file=True, null_value=REPORT_NULL)
     return joined
 
 

@@ -15,11 +15,20 @@ from ..functions.text import file_name, split_at_newline, strip_one_cr
 FILE_TABLE_COLUMNS = ("file_path", "modified", "size", "content")
 
 
-def read_file_listing(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+LISTING_SCHEMA = "file_path string, modified timestamp, size bigint"
+
+
+def read_file_listing(spark: SparkSession, root: str, glob: str | None = None, include_hidden: bool = False) -> DataFrame:
     """List files under ``root`` recursively with path, size and modification time.
 
-    The ``content`` column of the binary file source is never selected, so no file is read.
+    The ``content`` column of the binary file source is never selected, so no file is read,
+    and Spark lists large trees in parallel. Spark's file sources skip names starting with
+    ``_`` or ``.``, such as ``_SUCCESS`` markers; with ``include_hidden`` the tree is listed
+    through the Hadoop file system API instead, which sees them (metadata only, listed by the
+    driver, for trees of moderate size).
     """
+    if include_hidden:
+        return _hadoop_listing(spark, root)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -28,6 +37,19 @@ def read_file_listing(spark: SparkSession, root: str, glob: str | None = None) -
     )
 
 
+def _hadoop_listing(spark: SparkSession, root: str) -> DataFrame:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(path, True)
+    rows = []
+    while files.hasNext():
+        status = files.next()
+        rows.append((status.getPath().toString(), status.getModificationTime(), status.getLen()))
+    listed = spark.createDataFrame(rows, "file_path string, modified_ms bigint, size bigint")
+    return listed.select("file_path", F.timestamp_millis("modified_ms").alias("modified"), "size")
+
+
 def read_file_table(
     spark: SparkSession,
     root: str,
