@@ -122,3 +122,46 @@ def click_batch_totals(spark: SparkSession, folder: str, root: str | None = None
     finally:
         query.stop()
     return spark.read.parquet(f"{root}/batches").select("batch_id", "uid", "clicks", "events")
+
+
+WINDOW_TOTALS_SCHEMA = "uid string, window_start timestamp, window_end timestamp, clicks bigint, events bigint"
+
+
+def running_window_totals(messages: DataFrame, width: str = "5 seconds", lateness: str | None = None) -> DataFrame:
+    """Clicks and events per user and event-time window over a message stream.
+
+    Without ``lateness`` every window stays open, so an event counts in its own window however
+    late it arrives and the final result equals the batch totals; state then grows with the
+    number of (user, window) pairs. With a lateness such as ``"2 days"``, a watermark on event
+    time lets windows close and their state go, and events later than that are dropped.
+    """
+    events = valid_click_events(parse_click_messages(distinct_positions(messages, CLICK_TOPIC)))
+    timed = events.where(F.col("event_time").isNotNull())
+    if lateness:
+        timed = timed.withWatermark("event_time", lateness)
+    grouped = timed.groupBy("uid", F.window("event_time", width).alias("w")).agg(
+        F.sum("click_count").cast("bigint").alias("clicks"), F.count(F.lit(1)).alias("events"))
+    return grouped.select("uid", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          "clicks", "events")
+
+
+def run_window_totals(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
+                      width: str = "5 seconds", lateness: str | None = None) -> DataFrame:
+    """Process everything available under ``source`` (resuming from ``root``), upserting each
+    changed window's absolute totals into a keyed store, and return the store's current rows."""
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        store.upsert_batch(batch, batch_id, f"{root}/store")
+
+    query = (running_window_totals(file_message_stream(spark, source, max_files_per_trigger), width, lateness)
+             .writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
+             .foreachBatch(upsert).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return store.current(spark, f"{root}/store", ["uid", "window_start"], WINDOW_TOTALS_SCHEMA).select(
+        "uid", "window_start", "window_end", "clicks", "events")
+
+
+def click_stream_window_totals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The 5-second window totals of the click topic computed as a stream; late events count."""
+    return run_window_totals(spark, table_stream_path(folder, "topic_messages"),
+                             root or new_work_dir(spark, "click_window_stream"))

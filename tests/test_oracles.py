@@ -70,6 +70,7 @@ JOBS = [
     (categories.category_parent_join, categories_sql.CATEGORY_PARENT_JOIN_SQL),
     (click_streams.click_running_totals, clicks_sql.RUNNING_TOTALS_SQL),
     (word_streams.stream_word_count, words_sql.WORD_COUNT_SQL),
+    (click_streams.click_stream_window_totals, clicks_sql.CLICK_WINDOW_TOTALS_SQL),
 ]
 
 

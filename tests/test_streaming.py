@@ -100,3 +100,12 @@ def test_upsert_to_client_writes_absolute_values(spark, scratch):
     writes = sorted(tuple(json.loads(line)) for p in glob.glob(f"{scratch}/*.jsonl") for line in open(p))
     assert [(k, v) for k, v in writes] == [("a", {"click_count": "3", "row_count": "2"}),
                                           ("b", {"click_count": "9", "row_count": "1"})]
+
+
+def test_window_totals_stream_equals_batch(spark, small_dir, scratch):
+    src, root = f"{scratch}/src", f"{scratch}/job"
+    _append_chunks(spark, small_dir, src, 3, [2])
+    click_streams.run_window_totals(spark, src, root, max_files_per_trigger=1)
+    _append_chunks(spark, small_dir, src, 3, [0, 1])
+    got = click_streams.run_window_totals(spark, src, root, max_files_per_trigger=1)
+    assert _same(got, clicks.click_window_totals(spark, small_dir))
