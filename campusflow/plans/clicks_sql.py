@@ -22,10 +22,11 @@ WITH msgs AS (
     CASE WHEN json_type(j, '$.os_type') = 'VARCHAR' THEN json_extract_string(j, '$.os_type') END AS os_type
   FROM objs
 ), valid AS (
-  SELECT partition, "offset", ts, uid, click_count, event_ms, epoch_ms(event_ms) AS event_time, os_type
+  SELECT partition, "offset", ts, uid, click_count, event_ms, os_type,
+         epoch_ms(event_ms) AS event_utc, timezone('UTC', epoch_ms(event_ms)) AS event_time
   FROM fields WHERE uid IS NOT NULL AND uid <> '' AND click_count IS NOT NULL
 ), timed AS (
-  SELECT *, CAST(event_time AS DATE) AS day FROM valid WHERE event_ms IS NOT NULL
+  SELECT *, CAST(event_utc AS DATE) AS day FROM valid WHERE event_ms IS NOT NULL
 )
 """
 
@@ -39,8 +40,8 @@ FROM valid GROUP BY uid
 """
 
 CLICK_WINDOW_TOTALS_SQL = CLICK_EVENTS_CTE + """
-SELECT uid, time_bucket(INTERVAL 5 SECOND, event_time) AS window_start,
-       time_bucket(INTERVAL 5 SECOND, event_time) + INTERVAL 5 SECOND AS window_end,
+SELECT uid, timezone('UTC', time_bucket(INTERVAL 5 SECOND, event_utc)) AS window_start,
+       timezone('UTC', time_bucket(INTERVAL 5 SECOND, event_utc) + INTERVAL 5 SECOND) AS window_end,
        CAST(sum(click_count) AS BIGINT) AS clicks, count(*) AS events
 FROM timed GROUP BY 1, 2, 3
 """
@@ -94,7 +95,7 @@ FROM timed
 USER_CLICK_PROFILE_SQL = CLICK_EVENTS_CTE + """
 SELECT uid, CAST(sum(click_count) AS BIGINT) AS clicks, count(*) AS events,
        min(event_time) AS first_event, max(event_time) AS last_event,
-       count(DISTINCT CAST(event_time AS DATE)) AS active_days, count(DISTINCT os_type) AS os_types
+       count(DISTINCT CAST(event_utc AS DATE)) AS active_days, count(DISTINCT os_type) AS os_types
 FROM valid GROUP BY uid
 """
 

@@ -37,7 +37,9 @@ JOIN_FIELDS_SQL = "SELECT concat_ws(',', {}) AS line FROM courses".format(
               + [_field("strftime(timezone('UTC', in_time), '%Y-%m-%d %H:%M:%S')")])
 )
 
-SHIFT_ONE_DAY_SQL = "SELECT url, in_time, in_time + INTERVAL 1 DAY AS shifted FROM courses"
+# One UTC calendar day is exactly 24 hours; adding hours keeps the result independent of the
+# session time zone.
+SHIFT_ONE_DAY_SQL = "SELECT url, in_time, in_time + INTERVAL 24 HOUR AS shifted FROM courses"
 
 CALENDAR_FIELDS_SQL = """
 WITH k AS (

@@ -96,8 +96,8 @@ WITH pieces AS (
 ), raws AS (SELECT DISTINCT f[9] AS raw FROM fields WHERE len(f) = 9),
 parsed AS (
   SELECT raw, CASE WHEN regexp_full_match(raw, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
-                   THEN coalesce(try_strptime(raw, '%Y-%m-%d %H:%M:%S'), try_strptime(raw, '%Y-%m-%d')) END AS ts
+                   THEN coalesce(try_strptime(raw, '%Y-%m-%d %H:%M:%S'), try_strptime(raw, '%Y-%m-%d')) END AS wall
   FROM raws
 )
-SELECT raw, ts, strftime(ts, '%Y-%m-%d %H:%M:%S') AS normalized FROM parsed
+SELECT raw, timezone('UTC', wall) AS ts, strftime(wall, '%Y-%m-%d %H:%M:%S') AS normalized FROM parsed
 """
