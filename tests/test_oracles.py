@@ -88,3 +88,39 @@ def test_top_groups_order(spark, small_dir):
     got = [tuple(r) for r in courses.course_top_groups(spark, small_dir).orderBy("rank").collect()]
     want = duck(small_dir).execute(courses_sql.TOP_GROUPS_SQL).fetchall()
     assert got == [tuple(r) for r in want]
+
+
+ZONE_SENSITIVE = [
+    (course_catalog.course_calendar_fields, course_catalog_sql.CALENDAR_FIELDS_SQL),
+    (course_catalog.join_fields, course_catalog_sql.JOIN_FIELDS_SQL),
+    (course_catalog.shift_days, course_catalog_sql.SHIFT_ONE_DAY_SQL),
+    (clicks.click_daily_totals, clicks_sql.CLICK_DAILY_TOTALS_SQL),
+    (clicks.click_window_totals, clicks_sql.CLICK_WINDOW_TOTALS_SQL),
+    (clicks.hours_between, clicks_sql.HOURS_BETWEEN_SQL),
+    (clicks.week_bounds, clicks_sql.WEEK_BOUNDS_SQL),
+    (clicks.epoch_to_date_time, clicks_sql.EPOCH_TO_DATE_TIME_SQL),
+    (clicks.click_reject_summary, clicks_sql.CLICK_REJECT_SUMMARY_SQL),
+    (courses.normalize_timestamps, courses_sql.NORMALIZE_TIMESTAMPS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ZONE_SENSITIVE, ids=[j.__name__ for j, _ in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_session_zone(spark, small_dir, job, sql):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        con = duck(small_dir)
+        con.execute("SET TimeZone = 'Asia/Kolkata'")
+        assert_same(job(spark, small_dir), con, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_stamp_reads_text_as_utc(spark, small_dir):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        got = course_catalog.stamp_load_time(spark, small_dir, "2020-02-03 04:05:06").select("load_time").distinct().collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert [r[0] for r in got] == ["2020-02-03 04:05:06"]
