@@ -20,7 +20,7 @@ LOG_END_OFFSETS_SQL = LOG_ENDS_CTE + "SELECT topic, partition, start_offset, end
 
 CONSUMER_LAG_SQL = LOG_ENDS_CTE + """
 SELECT s.group_id, s.topic, s.partition, s.saved_offset, e.end_offset,
-       greatest(e.end_offset - s.saved_offset, 0) AS lag
+       CASE WHEN e.end_offset IS NOT NULL THEN greatest(e.end_offset - s.saved_offset, 0) END AS lag
 FROM saved s LEFT JOIN ends e ON s.topic = e.topic AND s.partition = e.partition
 """
 

@@ -53,3 +53,12 @@ def test_previous_in_group_with_a_hot_group(spark):
     got = previous_in_group(df, ["g"], [F.col("k")], "v", "prev", partitions=12)
     want = df.withColumn("prev", F.lag("v").over(Window.partitionBy("g").orderBy("k")))
     assert got.select("g", "k", "v", "prev").exceptAll(want).count() == 0 and got.count() == 4000
+
+
+def test_lag_is_null_for_positions_missing_from_the_log(spark):
+    from campusflow.plans.offsets import lag
+    saved = spark.createDataFrame([("g", "t", 0, 4), ("g", "t", 1, 12), ("g", "gone", 0, 3)],
+                                  "group_id string, topic string, partition int, saved_offset bigint")
+    ends = spark.createDataFrame([("t", 0, 10), ("t", 1, 10)], "topic string, partition int, end_offset bigint")
+    got = {(r.topic, r.partition): (r.end_offset, r.lag) for r in lag(saved, ends).collect()}
+    assert got == {("t", 0): (10, 6), ("t", 1): (10, 0), ("gone", 0): (None, None)}
