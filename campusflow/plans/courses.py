@@ -140,11 +140,19 @@ def _detail(spark: SparkSession, folder: str) -> DataFrame:
     return type_level_totals(valid_lines(parse_snapshot_lines(files)))
 
 
-def course_lines_parse(spark: SparkSession, folder: str, rejects_dir: str | None = None) -> DataFrame:
-    """Typed snapshot lines; rejected lines are written to ``rejects_dir`` as Parquet."""
+def course_lines_parse(spark: SparkSession, folder: str, rejects_dir: str | None = None,
+                       strict: bool = False) -> DataFrame:
+    """Typed snapshot lines; rejected lines are written to ``rejects_dir`` as Parquet.
+
+    With ``strict`` the job fails when any line is rejected, after the rejects are written.
+    """
     parsed = parse_snapshot_lines(tables.load(spark, folder, "course_files"))
     rejects_dir = rejects_dir or new_work_dir(spark, "course_line_rejects")
     rejected_lines(parsed).write.mode("overwrite").parquet(rejects_dir)
+    if strict:
+        bad = spark.read.parquet(rejects_dir).count()
+        if bad:
+            raise ValueError(f"{bad} snapshot lines rejected; see {rejects_dir}")
     return valid_lines(parsed).select(
         "file_path", "line_no", *COURSE_FIELDS, "snapshot_day"
     )

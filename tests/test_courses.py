@@ -77,3 +77,10 @@ def test_report_writes_outputs(spark, small_dir, scratch):
     ordered = spark.read.option("header", "true").csv(f"{scratch}/type_level").collect()
     keys = [(r.type, int(r.students)) for r in ordered]
     assert keys == sorted(keys, key=lambda k: (k[0].encode(), k[1]), reverse=True) or len(keys) < 2
+
+
+def test_strict_parse_fails_on_rejects(spark, small_dir, scratch):
+    import pytest
+    with pytest.raises(ValueError):
+        courses.course_lines_parse(spark, small_dir, f"{scratch}/rejects", strict=True)
+    assert spark.read.parquet(f"{scratch}/rejects").count() > 0
