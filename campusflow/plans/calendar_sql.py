@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the date dimension jobs."""
+"""Expected results stated in SQL (DuckDB dialect) for the date dimension jobs."""
 
 _INT = "(regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS INTEGER) IS NOT NULL)"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the category jobs."""
+"""Expected results stated in SQL (DuckDB dialect) for the category jobs."""
 
 # Recursive walk from the roots; the sort key of a node is its path of (position, id) pairs,
 # whose lexicographic order is the pre-order of the tree.

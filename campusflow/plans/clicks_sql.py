@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the click analytics jobs."""
+"""Expected results stated in SQL (DuckDB dialect) for the click analytics jobs."""
 
 # Messages of the click topic, once per position, with typed fields and validity.
 CLICK_EVENTS_CTE = r"""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalog jobs."""
+"""Expected results stated in SQL (DuckDB dialect) for the catalog jobs."""
 
 # The JVM split rule for the comma-separated type column, as a DuckDB list expression.
 _TYPE_ITEMS = (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the course report jobs, used by the tests as an
+"""Expected results stated in SQL (DuckDB dialect) for the course report jobs, used by the tests as an
 independent statement of what each job returns. Views are named after the site's tables."""
 
 # Valid lines of the snapshot area's data files, with their file, line number and fields.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the landing-area jobs."""
+"""Expected results stated in SQL (DuckDB dialect) for the landing-area jobs."""
 
 # Lines of data files: split at LF, one trailing CR dropped, the empty piece after a final LF skipped.
 _LINES = r"""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the message log and consumer offset reports."""
+"""Expected results stated in SQL (DuckDB dialect) for the message log and consumer offset reports."""
 
 LOG_ENDS_CTE = """
 WITH ends AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the word count jobs."""
+"""Expected results stated in SQL (DuckDB dialect) for the word count jobs."""
 
 # The JVM split rule at single spaces, as a DuckDB list expression over column ``value``.
 _TOKENS = (
