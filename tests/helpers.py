@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference SQL run in DuckDB over the same Parquet tables."""
+"""Comparison of Spark results with expected-result SQL run in DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement must return the same rows as DuckDB over the same
+"""Every job with an expected-result SQL statement must return the same rows as DuckDB over the same
 tables, on the small scale and on the table copy with nulls, repeated rows and repeated keys."""
 
 import pytest
