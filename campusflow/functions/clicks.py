@@ -83,3 +83,9 @@ def valid_click_events(parsed: DataFrame) -> DataFrame:
     """
     fields = [c for c in parsed.columns if c not in ("reason", "value")]
     return parsed.select(F.inline(F.when(F.col("reason").isNull(), F.array(F.struct(*fields)))))
+
+
+def rejected_click_messages(parsed: DataFrame, columns=("partition", "offset", "ts", "value", "reason")) -> DataFrame:
+    """The invalid rows of :func:`parse_click_messages` with ``columns``, emitted by a generator
+    for the same reason as :func:`valid_click_events`."""
+    return parsed.select(F.inline(F.when(F.col("reason").isNotNull(), F.array(F.struct(*columns)))))

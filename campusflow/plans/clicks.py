@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import tables
-from ..functions.clicks import CLICK_TOPIC, parse_click_messages, valid_click_events
+from ..functions.clicks import CLICK_TOPIC, parse_click_messages, rejected_click_messages, valid_click_events
 from ..functions.timefmt import date_key, format_instant, local_date
 from ..session import new_work_dir
 from ..sources.messages import load_messages, topic_messages
@@ -47,7 +47,7 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 def click_event_parse(spark: SparkSession, folder: str, rejects_dir: str | None = None) -> DataFrame:
     """Typed click events; invalid messages are written with position, value and reason."""
     parsed = _events(spark, folder)
-    rejects = parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
+    rejects = rejected_click_messages(parsed, ("partition", "offset", "value", "reason"))
     rejects.write.mode("overwrite").parquet(rejects_dir or new_work_dir(spark, "click_rejects"))
     return valid_events(parsed).select(*EVENT_COLUMNS)
 
@@ -252,7 +252,7 @@ def user_click_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_summary(parsed: DataFrame) -> DataFrame:
     """Invalid click messages per UTC day of broker time and reason."""
-    rejects = parsed.where(F.col("reason").isNotNull())
+    rejects = rejected_click_messages(parsed)
     return rejects.groupBy(local_date("ts", "UTC").alias("day"), "reason").agg(F.count(F.lit(1)).alias("messages"))
 
 

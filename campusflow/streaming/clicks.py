@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.clicks import CLICK_TOPIC, parse_click_messages, valid_click_events
+from ..functions.clicks import CLICK_TOPIC, parse_click_messages, rejected_click_messages, valid_click_events
 from ..session import new_work_dir
 from . import store
 from .sources import distinct_positions, file_message_stream, table_stream_path
@@ -44,8 +44,7 @@ def running_totals(messages: DataFrame, redelivery_horizon: str | None = None) -
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    parsed = parse_click_messages(messages.where(F.col("topic") == CLICK_TOPIC))
-    return parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "ts", "value", "reason")
+    return rejected_click_messages(parse_click_messages(messages.where(F.col("topic") == CLICK_TOPIC)))
 
 
 def start_running_totals(messages: DataFrame, rejects_source: DataFrame, paths: ClickTotalsPaths,
