@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.rows import emit_where
 from .numbers import strict_long
 from .text import _col
 
@@ -82,10 +83,10 @@ def valid_click_events(parsed: DataFrame) -> DataFrame:
     cannot be moved, so each message is parsed once.
     """
     fields = [c for c in parsed.columns if c not in ("reason", "value")]
-    return parsed.select(F.inline(F.when(F.col("reason").isNull(), F.array(F.struct(*fields)))))
+    return emit_where(parsed, F.col("reason").isNull(), fields)
 
 
 def rejected_click_messages(parsed: DataFrame, columns=("partition", "offset", "ts", "value", "reason")) -> DataFrame:
     """The invalid rows of :func:`parse_click_messages` with ``columns``, emitted by a generator
     for the same reason as :func:`valid_click_events`."""
-    return parsed.select(F.inline(F.when(F.col("reason").isNotNull(), F.array(F.struct(*columns)))))
+    return emit_where(parsed, F.col("reason").isNotNull(), columns)

@@ -19,6 +19,7 @@ from .. import tables
 from ..functions.numbers import strict_long
 from ..functions.timefmt import format_instant, parse_day_or_time
 from ..operators.joins import flagged_join, one_match_lookup
+from ..operators.rows import emit_where
 from ..operators.ordering import top_k
 from ..session import new_work_dir
 from ..sinks.files import write_csv
@@ -67,11 +68,12 @@ def parse_snapshot_lines(files: DataFrame, root: str | None = SNAPSHOT_ROOT) ->
 
 
 def valid_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull())
+    """Valid parsed lines (each line is split and checked once; see :mod:`..operators.rows`)."""
+    return emit_where(parsed, F.col("reason").isNull(), [c for c in parsed.columns if c != "reason"])
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "raw", "reason")
+    return emit_where(parsed, F.col("reason").isNotNull(), ["file_path", "line_no", "raw", "reason"])
 
 
 def type_level_totals(lines: DataFrame) -> DataFrame:
