@@ -30,7 +30,10 @@ def topic_messages(messages: DataFrame, topic: str) -> DataFrame:
     return messages.where(F.col("topic") == topic).distinct()
 
 
-def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: str, starting_offsets: str = "latest",
+KAFKA_MISSING = "the Kafka connector (spark-sql-kafka) is not on the classpath"
+
+
+def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: str, starting_offsets: str = "earliest",
                **options: str) -> DataFrame:
     """Batch read of topics from a Kafka cluster in the message-log shape (needs the Kafka
     connector on the classpath)."""
@@ -38,5 +41,11 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: str, startin
               .option("subscribe", topics).option("startingOffsets", starting_offsets))
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.load().select(
+    try:
+        loaded = reader.load()
+    except Exception as exc:
+        if "kafka" in str(exc).lower() and "data source" in str(exc).lower():
+            raise RuntimeError(KAFKA_MISSING) from exc
+        raise
+    return loaded.select(
         "topic", "partition", "offset", F.col("timestamp").alias("ts"), F.col("value").cast("string").alias("value"))

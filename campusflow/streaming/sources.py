@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.messages import MESSAGE_SCHEMA
+from ..sources.messages import KAFKA_MISSING, MESSAGE_SCHEMA
 
 
 def table_stream_path(folder: str, name: str) -> str:
@@ -39,8 +39,14 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topics: st
               .option("subscribe", topics).option("startingOffsets", starting_offsets))
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.load().select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
-                                F.col("value").cast("string").alias("value"))
+    try:
+        loaded = reader.load()
+    except Exception as exc:
+        if "kafka" in str(exc).lower() and "data source" in str(exc).lower():
+            raise RuntimeError(KAFKA_MISSING) from exc
+        raise
+    return loaded.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
+                         F.col("value").cast("string").alias("value"))
 
 
 def distinct_positions(messages: DataFrame, topic: str, redelivery_horizon: str | None = None) -> DataFrame:

@@ -109,3 +109,25 @@ def test_window_totals_stream_equals_batch(spark, small_dir, scratch):
     _append_chunks(spark, small_dir, src, 3, [0, 1])
     got = click_streams.run_window_totals(spark, src, root, max_files_per_trigger=1)
     assert _same(got, clicks.click_window_totals(spark, small_dir))
+
+
+def test_store_compaction_keeps_current_values(spark, scratch):
+    from campusflow.streaming import store
+    schema = "uid string, click_count long, row_count long"
+    store.upsert_batch(spark.createDataFrame([("a", 1, 1), ("b", 2, 1)], schema), 0, f"{scratch}/s")
+    store.upsert_batch(spark.createDataFrame([("a", 5, 3)], schema), 1, f"{scratch}/s")
+    store.upsert_batch(spark.createDataFrame([("a", 5, 3)], schema), 1, f"{scratch}/s")  # a replayed batch
+    before = store.current(spark, f"{scratch}/s", ["uid"], schema)
+    store.compact(spark, f"{scratch}/s", ["uid"], schema, 2, f"{scratch}/c")
+    after = store.current(spark, f"{scratch}/c", ["uid"], schema)
+    assert sorted(map(tuple, before.collect())) == sorted(map(tuple, after.collect())) == [("a", 5, 3), ("b", 2, 1)]
+
+
+def test_kafka_sources_report_a_missing_connector(spark):
+    import pytest
+    from campusflow.sources.messages import read_kafka
+    from campusflow.streaming.sources import kafka_message_stream
+    with pytest.raises(RuntimeError, match="Kafka connector"):
+        read_kafka(spark, "localhost:9", "user_events")
+    with pytest.raises(RuntimeError, match="Kafka connector"):
+        kafka_message_stream(spark, "localhost:9", "user_events")
