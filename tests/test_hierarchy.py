@@ -22,7 +22,8 @@ def test_worked_example(spark):
 def test_dirty_edges(spark):
     rows = [(1, None, None, None), (2, 1, None, "b"), (3, 1, 0, "c"), (4, 1, 0, "d"),
             (10, 11, 0, "cycle"), (11, 10, 0, "cycle"), (12, 10, 0, "below cycle"),
-            (20, 99, 0, "orphan"), (21, 20, 0, "below orphan"), (30, None, 0, "other root")]
+            (20, 99, 0, "orphan"), (21, 20, 0, "below orphan"), (30, None, 0, "other root"),
+            (40, 40, 0, "own parent"), (41, 40, 0, "below own parent")]
     got = _flat(spark, rows)
     assert set(got) == {1, 2, 3, 4, 30}
     assert [got[i][3] for i in (3, 4, 2)] == [1, 2, 3]
