@@ -160,6 +160,12 @@ def course_lines_parse(spark: SparkSession, folder: str, rejects_dir: str | None
     )
 
 
+def course_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot lines that do not fit: file, line number, raw text and reason
+    (``too_few_fields``, ``too_many_fields`` or ``bad_student``)."""
+    return rejected_lines(parse_snapshot_lines(tables.load(spark, folder, "course_files")))
+
+
 def course_type_level_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _detail(spark, folder)
 

@@ -101,3 +101,11 @@ parsed AS (
 )
 SELECT raw, timezone('UTC', wall) AS ts, strftime(wall, '%Y-%m-%d %H:%M:%S') AS normalized FROM parsed
 """
+
+COURSE_LINE_REJECTS_SQL = SNAPSHOT_LINES_CTE + """
+SELECT file_path, CAST(line_no AS INTEGER) AS line_no, line AS raw,
+       CASE WHEN len(f) < 9 THEN 'too_few_fields' WHEN len(f) > 9 THEN 'too_many_fields'
+            ELSE 'bad_student' END AS reason
+FROM parsed
+WHERE NOT (len(f) = 9 AND regexp_full_match(f[7], '-?[0-9]+') AND TRY_CAST(f[7] AS BIGINT) IS NOT NULL)
+"""

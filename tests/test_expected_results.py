@@ -13,6 +13,7 @@ from .helpers import assert_same, duck
 
 JOBS = [
     (courses.course_lines_parse, courses_sql.COURSE_LINES_PARSE_SQL),
+    (courses.course_line_rejects, courses_sql.COURSE_LINE_REJECTS_SQL),
     (courses.course_type_level_totals, courses_sql.TYPE_LEVEL_TOTALS_SQL),
     (courses.course_level_totals, courses_sql.LEVEL_TOTALS_SQL),
     (courses.course_level_totals_with_extras, courses_sql.LEVEL_TOTALS_WITH_EXTRAS_SQL),
