@@ -56,3 +56,16 @@ o AS (
 )
 SELECT group_id, topic, partition, committed_at, "offset", previous_offset FROM o WHERE "offset" < previous_offset
 """
+
+CONSUMER_LAG_OVER_TIME_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, partition, committed_at, "offset" FROM consumer_offsets),
+m AS (SELECT DISTINCT topic, partition, "offset", ts FROM topic_messages),
+e AS (
+  SELECT c.group_id, c.topic, c.partition, c.committed_at, c."offset", max(m."offset") + 1 AS end_offset
+  FROM c LEFT JOIN m ON m.topic = c.topic AND m.partition = c.partition AND m.ts <= c.committed_at
+  GROUP BY ALL
+)
+SELECT group_id, topic, partition, committed_at, "offset", end_offset,
+       CASE WHEN end_offset IS NOT NULL THEN greatest(end_offset - "offset", 0) END AS lag
+FROM e
+"""

@@ -47,6 +47,7 @@ JOBS = [
     (offsets.consumer_resume_offsets, offsets_sql.CONSUMER_RESUME_OFFSETS_SQL),
     (offsets.consumer_backlog_messages, offsets_sql.CONSUMER_BACKLOG_MESSAGES_SQL),
     (offsets.consumer_commit_regressions, offsets_sql.CONSUMER_COMMIT_REGRESSIONS_SQL),
+    (offsets.consumer_lag_over_time, offsets_sql.CONSUMER_LAG_OVER_TIME_SQL),
     (clicks.click_reject_summary, clicks_sql.CLICK_REJECT_SUMMARY_SQL),
     (words.tokenize, words_sql.TOKENIZE_SQL),
     (words.word_count, words_sql.WORD_COUNT_SQL),

@@ -62,3 +62,19 @@ def test_lag_is_null_for_positions_missing_from_the_log(spark):
     ends = spark.createDataFrame([("t", 0, 10), ("t", 1, 10)], "topic string, partition int, end_offset bigint")
     got = {(r.topic, r.partition): (r.end_offset, r.lag) for r in lag(saved, ends).collect()}
     assert got == {("t", 0): (10, 6), ("t", 1): (10, 0), ("gone", 0): (None, None)}
+
+
+def test_max_at_or_before_against_brute_force(spark):
+    from campusflow.operators.prefix import max_at_or_before
+    # one hot key with most right rows; times repeat so ties at equal time are exercised
+    right = spark.range(0, 3000).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise((F.col("id") % 3).cast("string")).alias("k"),
+        (F.col("id") % 500).alias("t"), (F.col("id") * 37 % 1009).alias("v"))
+    left = spark.range(0, 400).select(
+        F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise((F.col("id") % 5).cast("string")).alias("k"),
+        (F.col("id") * 7 % 520 - 10).alias("t"), F.col("id").alias("row"))
+    got = max_at_or_before(left, right, ["k"], "t", "t", "v", "best", partitions=9)
+    want = left.alias("l").join(right.alias("r"), (F.col("l.k") == F.col("r.k")) & (F.col("r.t") <= F.col("l.t")), "left") \
+        .groupBy("l.k", "l.t", "l.row").agg(F.max("r.v").alias("best")).select("k", "t", "row", "best")
+    assert got.count() == 400
+    assert got.select("k", "t", "row", "best").exceptAll(want).count() == 0
