@@ -40,11 +40,6 @@ def date_key(d) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("bigint")
 
 
-def instant_from_millis(ms) -> Column:
-    """The instant of an epoch-milliseconds number."""
-    return F.timestamp_millis(_col(ms))
-
-
 _DAY_OR_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
 
 
