@@ -60,12 +60,23 @@ def spark_rows(df):
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
 
+# DuckDB result types and the Spark types they stand for.
+SPARK_TYPE_OF = {
+    "VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DATE": "date", "DOUBLE": "double",
+    "BOOLEAN": "boolean", "TIMESTAMP WITH TIME ZONE": "timestamp", "BIGINT[]": "array<bigint>",
+    "MAP(VARCHAR, VARCHAR)": "map<string,string>",
+}
+
+
 def duck_rows(con, sql):
     cur = con.execute(sql)
     return [tuple(_norm(x) for x in r) for r in cur.fetchall()], [d[0] for d in cur.description]
 
 
 def assert_same(df, con, sql, ordered: bool = False):
+    want_types = [SPARK_TYPE_OF.get(str(t), str(t)) for t in con.sql(sql).types]
+    got_types = [f.dataType.simpleString() for f in df.schema.fields]
+    assert got_types == want_types, (got_types, want_types)
     got = spark_rows(df)
     want, names = duck_rows(con, sql)
     assert list(df.columns) == names, (df.columns, names)
