@@ -5,8 +5,8 @@ ancestor pointer just above the segment's first node; each round joins a node to
 that ancestor, prepending its segment and jumping to its pointer. Segments double in length, so
 a chain of depth d is done in about log2(d) rounds instead of d, and no recursion limit applies.
 Nodes whose chain reaches a missing parent disappear with that parent; nodes on or below a
-cycle are dropped once their segment repeats a node. Each round's state is stored in the shared
-checkpoint folder, which cuts the plan's lineage and survives lost executors.
+cycle are dropped once their segment repeats a node. Each round's climbing rows are stored in
+the shared checkpoint folder, which cuts the plan's lineage and survives lost executors.
 
 Pre-order ranks follow from subtree sizes: a node's offset below its parent is one plus the
 sizes of its earlier siblings, and its rank is the sum of the offsets along its path. Sibling
@@ -16,6 +16,8 @@ number of children is spread over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,22 +25,28 @@ from .prefix import exclusive_running_sum
 
 
 def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str, max_rounds: int = 64) -> DataFrame:
-    """``(id, path)`` for every node whose parent chain ends at a root (null parent)."""
-    state = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("anc"),
+    """``(id, path)`` for every node whose parent chain ends at a root (null parent).
+
+    Each round stores only the rows still climbing; rows that reached a root stay where they
+    were stored, so a finished path is written once rather than once per round.
+    """
+    first = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("anc"),
                          F.array(F.col(id_col)).alias("seg")).checkpoint(eager=True)
+    finished = [first.where(F.col("anc").isNull())]
+    active = first.where(F.col("anc").isNotNull())
     for _ in range(max_rounds):
-        active = state.where(F.col("anc").isNotNull())
         if active.isEmpty():
             break
-        done = state.where(F.col("anc").isNull())
-        above = state.select(F.col("id").alias("_aid"), F.col("anc").alias("_aanc"), F.col("seg").alias("_aseg"))
-        stepped = active.join(above, active["anc"] == above["_aid"], "inner").select(
+        lookup = reduce(DataFrame.unionByName, finished + [active]).select(
+            F.col("id").alias("_aid"), F.col("anc").alias("_aanc"), F.col("seg").alias("_aseg"))
+        stepped = active.join(lookup, active["anc"] == lookup["_aid"], "inner").select(
             "id", F.col("_aanc").alias("anc"), F.concat("_aseg", "seg").alias("seg"))
-        acyclic = stepped.where(F.size(F.array_distinct("seg")) == F.size("seg"))
-        state = done.unionByName(acyclic).checkpoint(eager=True)
+        moved = stepped.where(F.size(F.array_distinct("seg")) == F.size("seg")).checkpoint(eager=True)
+        finished.append(moved.where(F.col("anc").isNull()))
+        active = moved.where(F.col("anc").isNotNull())
     else:
         raise RuntimeError("hierarchy deeper than 2**max_rounds levels")
-    return state.select("id", F.col("seg").alias("path"))
+    return reduce(DataFrame.unionByName, finished).select("id", F.col("seg").alias("path"))
 
 
 def flatten_forest(nodes: DataFrame, id_col: str, parent_col: str, sibling_order: list[Column]) -> DataFrame:
