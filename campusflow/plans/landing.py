@@ -62,7 +62,8 @@ def ingest_increment(spark: SparkSession, files: DataFrame, target_dir: str, pro
 
     ``high`` (inclusive) defaults to the newest modification time present, so a run takes
     everything there is without reading the clock. The loaded lines are appended to
-    ``target_dir`` tagged with the run id; only after that write succeeds is the run's progress
+    ``target_dir`` in a ``run_id=`` folder of their own (so reading one run back prunes to it);
+    only after that write succeeds is the run's progress
     row appended to ``progress_dir``, so a failed run is simply repeated. A run with nothing new
     appends no lines and keeps its progress. Returns the lines this run wrote.
     """
@@ -77,7 +78,7 @@ def ingest_increment(spark: SparkSession, files: DataFrame, target_dir: str, pro
     else:
         picked = select_by_time(files, low, high)
         lines = file_lines(picked, "file_path").withColumn("run_id", F.lit(run_id))
-        lines.write.mode("append").parquet(target_dir)
+        lines.write.mode("append").partitionBy("run_id").parquet(target_dir)
         loaded = spark.read.parquet(target_dir).where(F.col("run_id") == run_id).select("file_path", "line_no", "value")
         loaded_files = picked.select("file_path").count()
     stats = loaded.agg(F.count(F.lit(1))).first()[0]
