@@ -55,3 +55,16 @@ def test_top_groups_take_ordered(spark, small_dir):
 
 def test_backlog_broadcasts_saved_offsets(spark, small_dir):
     assert "BroadcastHashJoin" in _plan(offsets.consumer_backlog_messages(spark, small_dir))
+
+
+def test_snapshot_write_shuffles_catalog_rows_not_copies(spark, small_dir):
+    from campusflow import tables
+    courses = tables.load(spark, small_dir, "courses")
+    plan = _plan(course_catalog.expand_snapshot_lines(courses, 30, days_per_task=5, slices=2))
+    assert plan.count("Exchange") == 1
+    assert plan.find("Generate") < plan.find("Exchange")
+
+
+def test_expansion_totals_never_expand_days(spark, small_dir):
+    plan = _plan(course_catalog.course_catalog_snapshot_totals(spark, small_dir))
+    assert "sequence" not in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
