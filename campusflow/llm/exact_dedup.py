@@ -61,7 +61,8 @@ def _split(rows: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     keys = ["group", "n_bytes", "digit"]
     groups = rows.groupBy(*keys).agg(F.count("*").alias("_size"), F.max("doc_id").alias("_keep"))
     groups = stored(groups.where("_size > 1").withColumn("_group", F.monotonically_increasing_id()), "radix-groups")
-    split = rows.join(groups, keys, "left").select(
+    # Copies may be few or many; sending rows to their groups costs the same for each row either way.
+    split = rows.join(groups.hint("merge"), keys, "left").select(
         "doc_id", "text_sha256", "n_bytes", F.col("_group").alias("group"),
         F.when(F.col("_size") > 1, F.expr(f"substring(rest, {width + 1})")).alias("rest"),
         F.coalesce("_size", F.lit(1).cast("long")).alias("group_size"),
