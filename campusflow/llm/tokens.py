@@ -11,12 +11,12 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from typing import Iterable
 
 import numpy as np
 
 END_OF_DOCUMENT = 0
-REMEMBERED_WORDS = 300_000
+#: Words in each of the two tables, of recent and of older words, that a worker keeps.
+REMEMBERED_WORDS = 400_000
 
 _WORDS = re.compile(r"\s*\S+|\s+").findall
 #: White space that regular expression engines disagree about; such texts are encoded whole.
@@ -34,26 +34,49 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
         self._remembered = remembered
-        self._ids: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> Iterable[bytes]:
-        for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(encoding.ids, "<u4").tobytes()
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        # Byte-level tokens have one character for each byte that they stand for.
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        self._bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        for token, number in vocabulary.items():
+            self._bytes[number] = len(token)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words that begin with white space and end without it; such words
+        can follow each other in one text."""
+        text = "".join(words)
+        [ids] = self._encode([text])
+        lengths = list(map(len, words)) if text.isascii() else [len(w.encode()) for w in words]
+        ends = np.searchsorted(np.cumsum(self._bytes[ids]), np.cumsum(lengths)) + 1
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist()):
+            self._recent[word] = data[start:end]
+            start = end
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of one whole text as 32-bit numbers; a null text has none."""
         if not text:
             return np.empty(0, "<u4")
         if _UNUSUAL_SPACE(text):
-            return np.frombuffer(next(iter(self._encode([text]))), "<u4")
-        words, ids = _WORDS(text), self._ids
-        new = [w for w in set(words) if w not in ids]
-        if new:
-            if len(ids) > self._remembered:
-                ids.clear()
-                new = list(set(words))
-            ids.update(zip(new, self._encode(new)))
-        return np.frombuffer(b"".join([ids[w] for w in words]), "<u4")
+            return self._encode([text])[0]
+        words = _WORDS(text)
+        if len(self._recent) > self._remembered:
+            self._recent, self._older = {}, self._recent
+        recent, older = self._recent, self._older
+        if new := set(words).difference(recent):
+            for word in {words[0], words[-1]} & new:  # may lack white space before or have it behind
+                recent[word] = self._encode([word])[0].tobytes()
+                new.remove(word)
+            if known := {w for w in new if w in older}:
+                recent.update((w, older[w]) for w in known)
+                new -= known
+            if new:
+                self._learn(list(new))
+        return np.frombuffer(b"".join([recent[w] for w in words]), "<u4")
 
 
 @lru_cache(maxsize=2)
