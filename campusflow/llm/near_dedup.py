@@ -77,10 +77,10 @@ def _columns(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 def document_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``n_shingles``, two hashes that name its
-    set (``set_a``, ``set_b``), its MinHash ``signature`` and the ``shingles`` themselves."""
+    set (``set_a``, ``set_b``) and its MinHash ``signature``."""
     multipliers, offsets = _hash_functions(HASHES)
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
-                        ("signature", pa.binary()), ("shingles", pa.binary())])
+                        ("signature", pa.binary())])
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
@@ -91,7 +91,7 @@ def document_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFr
                 found = shingle_hashes(text.as_py(), shingle_words)
                 name = np.frombuffer(xxhash.xxh128_digest(found.tobytes()), _SIGNED)
                 rows.append((doc_id, len(found), int(name[0]), int(name[1]),
-                             signature(found, multipliers, offsets).tobytes(), found.tobytes()))
+                             signature(found, multipliers, offsets).tobytes()))
                 if len(rows) == 500:
                     yield _columns(rows, schema)
                     rows = []
@@ -99,7 +99,21 @@ def document_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFr
                 yield _columns(rows, schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sets, "doc_id long, n_shingles long, set_a long, set_b long, signature binary, shingles binary")
+        sets, "doc_id long, n_shingles long, set_a long, set_b long, signature binary")
+
+
+def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """``texts`` (``group``, ``id``, ``text``) with their shingle sets as ``value``."""
+
+    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, len(batch), 500):
+                part = batch.slice(k, 500)
+                found = [shingle_hashes(t.as_py(), shingle_words).tobytes() for t in part.column("text")]
+                yield pa.RecordBatch.from_arrays([part.column("group"), part.column("id"), pa.array(found, pa.binary())],
+                                                 ["group", "id", "value"])
+
+    return texts.select("group", "id", "text").mapInArrow(sets, "group long, id long, value binary")
 
 
 def index_entries(classes: DataFrame) -> DataFrame:
@@ -221,17 +235,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     named = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = stored(named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id")), "set-classes")
     copies = named.join(classes, ["set_a", "set_b"]).where("doc_id <> id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
-    firsts = named.join(classes, ["set_a", "set_b"]).where("doc_id = id").dropDuplicates(["set_a", "set_b"])
-    firsts = firsts.select("id", "signature", "shingles")
+    firsts = named.join(classes, ["set_a", "set_b"]).where("doc_id = id").dropDuplicates(["id"]).select("id", "signature")
 
-    entries = stored(index_entries(firsts), "signature-index")
+    entries = index_entries(firsts)
     shared = entries.groupBy("entry").agg(F.count("*").alias("_n")).where("_n > 1").select("entry")
     members = stored(entries.join(shared, "entry"), "shared-entries")
-    families = members.join(firsts, "id").select(F.col("entry").alias("group"), "id", F.col("signature").alias("value"))
+    # Near duplicates share many entries; entries with the same members need only one look.
+    alike = members.groupBy("entry").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.bit_xor(F.xxhash64("id")).alias("all"))
+    looked_at = alike.groupBy("n", "low", "all").agg(F.min("entry").alias("entry")).select("entry")
+    families = members.join(looked_at, "entry").join(firsts, "id").select(
+        F.col("entry").alias("group"), "id", F.col("signature").alias("value"))
     family_of = connected_components(links_within(families, near_signatures))
 
-    grouped = firsts.join(family_of, "id").select(F.col("component").alias("group"), "id", F.col("shingles").alias("value"))
-    links = links_within(grouped, near_sets).unionByName(copies)
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(family_of, "id").select(
+        F.col("component").alias("group"), "id", "text")
+    links = links_within(_shingles(texts, shingle_words), near_sets).unionByName(copies)
     component_of = connected_components(links).withColumnRenamed("id", "doc_id")
     component = F.coalesce("component", "doc_id")
     return sets.select("doc_id", "n_shingles").join(component_of, "doc_id", "left").select(
