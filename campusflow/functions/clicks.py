@@ -18,7 +18,7 @@ from ..operators.rows import emit_where
 from .numbers import strict_long
 from .text import _col
 
-CLICK_EVENT_SCHEMA = "uid variant, event_time variant, os_type variant, click_count variant"
+CLICK_EVENT_SCHEMA = "uid: variant, event_time: variant, os_type: variant, click_count: variant"
 CLICK_TOPIC = "user_events"
 
 _NUMERIC = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
@@ -29,7 +29,7 @@ _MIN_MS, _MAX_MS = -62135596800000, 253402300799999
 def _whole_number(v: Column, t: Column, digits_pattern: str) -> Column:
     """A JSON number truncated toward zero, or a string of digits, as ``bigint``; else null.
     ``t`` is the value's JSON type name."""
-    as_number = F.try_variant_get(v, "$", "decimal(38,9)").try_cast("bigint")
+    as_number = F.try_variant_get(v, "$", "bigint")
     as_text = strict_long(F.try_variant_get(v, "$", "string"), digits_pattern)
     return F.when(t.rlike(_NUMERIC), as_number).when(t == "STRING", as_text)
 
@@ -54,14 +54,17 @@ def parse_click_messages(messages: DataFrame) -> DataFrame:
     """
     keep = messages.columns
     fields = ("uid", "click_count", "event_time", "os_type")
-    parsed = messages.withColumn("_j", F.from_json("value", CLICK_EVENT_SCHEMA))
+    # Read as the one element of an array, text after the object or a second object is an error.
+    listed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), f"array<struct<{CLICK_EVENT_SCHEMA}>>",
+                         {"allowSingleQuotes": "false"})
+    parsed = messages.withColumn("_a", listed).withColumn("_j", F.when(F.size("_a") == 1, F.get("_a", F.lit(0)))).drop("_a")
     typed = parsed.select(*keep, *[F.col(f"_j.{f}").alias(f"_v_{f}") for f in fields],
                           *[F.schema_of_variant(F.col(f"_j.{f}")).alias(f"_t_{f}") for f in fields])
     values = typed.select(
         *keep,
         F.when(F.col("_t_uid") == "STRING", F.try_variant_get("_v_uid", "$", "string")).alias("uid"),
-        _whole_number(F.col("_v_click_count"), F.col("_t_click_count"), "^-?[0-9]+$").alias("click_count"),
-        _whole_number(F.col("_v_event_time"), F.col("_t_event_time"), "^[0-9]+$").alias("_ms"),
+        _whole_number(F.col("_v_click_count"), F.col("_t_click_count"), r"^-?[0-9]+\z").alias("click_count"),
+        _whole_number(F.col("_v_event_time"), F.col("_t_event_time"), r"^[0-9]+\z").alias("_ms"),
         F.when(F.col("_t_os_type") == "STRING", F.try_variant_get("_v_os_type", "$", "string")).alias("os_type"),
     )
     in_range = F.col("_ms").between(_MIN_MS, _MAX_MS)

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from .text import _col
 
 
-def strict_long(c, pattern: str = "^-?[0-9]+$") -> Column:
+def strict_long(c, pattern: str = r"^-?[0-9]+\z") -> Column:
     """``bigint`` when the text matches ``pattern`` and fits in 64 bits, else null."""
     c = _col(c)
     return F.when(c.rlike(pattern), c.try_cast("bigint"))
 
 
-def strict_int(c, pattern: str = "^[+-]?[0-9]+$") -> Column:
+def strict_int(c, pattern: str = r"^[+-]?[0-9]+\z") -> Column:
     """``int`` when the text is a signed base-10 integer within 32 bits, else null."""
     c = _col(c)
     return F.when(c.rlike(pattern), c.try_cast("int"))

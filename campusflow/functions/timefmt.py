@@ -40,7 +40,7 @@ def date_key(d) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("bigint")
 
 
-_DAY_OR_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+_DAY_OR_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-5][0-9]))?\z"
 
 
 def parse_day_or_time(text, zone: str = "UTC") -> Column:

@@ -221,11 +221,12 @@ def write_course_report(spark: SparkSession, files: DataFrame, out_dir: str, no_
     the files. Returns the inner-join rows.
     """
     parsed = parse_snapshot_lines(files)
-    write_csv(rejected_lines(parsed), f"{out_dir}/rejects", single_file=True, null_value=REPORT_NULL)
+    # The files are read in parallel; only the rejected lines go to the one writer.
+    write_csv(rejected_lines(parsed).repartition(1), f"{out_dir}/rejects", null_value=REPORT_NULL)
     detail = type_level_totals(valid_lines(parsed)).checkpoint(eager=True)
     levels = levels_with_extras(spark, level_totals(detail))
-    ordered = detail.orderBy(F.col("type").desc(), F.col("students").desc(), F.col("level").asc())
-    write_csv(ordered, f"{out_dir}/type_level", single_file=True, null_value=REPORT_NULL)
+    ordered = detail.coalesce(1).sortWithinPartitions(F.col("type").desc(), F.col("students").desc(), F.col("level").asc())
+    write_csv(ordered, f"{out_dir}/type_level", null_value=REPORT_NULL)
     write_csv(levels, f"{out_dir}/levels", single_file=True, null_value=REPORT_NULL)
     joined = level_join(detail, levels, "inner")
     write_csv(joined, f"{out_dir}/joined", single_file=True, null_value=REPORT_NULL)

@@ -9,7 +9,6 @@ they reach the scan, and on a directory they map to the file source's own path a
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,9 @@ PROGRESS_SCHEMA = "run_id string, low timestamp, high timestamp, files bigint, l
 def _read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -61,10 +62,11 @@ def ingest_increment(spark: SparkSession, files: DataFrame, target_dir: str, pro
     """Load the data files that arrived since the last run and record the new high mark.
 
     ``high`` (inclusive) defaults to the newest modification time present, so a run takes
-    everything there is without reading the clock. The loaded lines are appended to
-    ``target_dir`` in a ``run_id=`` folder of their own (so reading one run back prunes to it);
-    only after that write succeeds is the run's progress
-    row appended to ``progress_dir``, so a failed run is simply repeated. A run with nothing new
+    everything there is without reading the clock. The loaded lines are written to
+    ``target_dir`` in a ``run_id=`` folder of their own (so reading one run back prunes to it),
+    numbered after the finished runs; only after that write succeeds is the run's progress row
+    appended to ``progress_dir``. A run that failed in between is simply repeated: it writes the
+    same folder again, so no line is loaded twice. A run with nothing new
     appends no lines and keeps its progress. Returns the lines this run wrote.
     """
     low = last_high_mark(spark, progress_dir)
@@ -72,13 +74,13 @@ def ingest_increment(spark: SparkSession, files: DataFrame, target_dir: str, pro
         high = data_files(files).agg(F.max("modified")).first()[0]
     if high is None or (low is not None and high <= low):
         high = low
-    run_id = uuid.uuid4().hex
+    run_id = f"run-{_read_optional(spark, progress_dir, PROGRESS_SCHEMA).count():08d}"
     if high is None or (low is not None and high == low):
         loaded_files, loaded = 0, spark.createDataFrame([], "file_path string, line_no int, value string")
     else:
         picked = select_by_time(files, low, high)
         lines = file_lines(picked, "file_path").withColumn("run_id", F.lit(run_id))
-        lines.write.mode("append").partitionBy("run_id").parquet(target_dir)
+        lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(target_dir)
         loaded = spark.read.parquet(target_dir).where(F.col("run_id") == run_id).select("file_path", "line_no", "value")
         loaded_files = picked.select("file_path").count()
     stats = loaded.agg(F.count(F.lit(1))).first()[0]

@@ -18,16 +18,20 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "campusflow", **conf: str) -> SparkSession:
-    """Create or fetch a session with the library's defaults; ``conf`` overrides them."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "campusflow", **conf: str) -> SparkSession:
+    """Create or fetch a session with the library's defaults; ``conf`` overrides them. Without
+    ``master`` the submitted master holds; the number of shuffle partitions is always the cluster's."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in {**DEFAULTS, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -36,19 +36,19 @@ class ClickTotalsPaths:
         return cls(f"{root}/checkpoint", f"{root}/store", f"{root}/rejects", f"{root}/rejects_checkpoint")
 
 
-def running_totals(messages: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+def running_totals(messages: DataFrame) -> DataFrame:
     """All-time totals per user over a message stream (a streaming aggregation)."""
-    valid = valid_click_events(parse_click_messages(distinct_positions(messages, CLICK_TOPIC, redelivery_horizon)))
+    valid = valid_click_events(parse_click_messages(distinct_positions(messages, CLICK_TOPIC)))
     return valid.groupBy("uid").agg(
         F.sum("click_count").cast("bigint").alias("click_count"), F.count(F.lit(1)).alias("row_count"))
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    return rejected_click_messages(parse_click_messages(messages.where(F.col("topic") == CLICK_TOPIC)))
+    return rejected_click_messages(parse_click_messages(distinct_positions(messages, CLICK_TOPIC)))
 
 
 def start_running_totals(messages: DataFrame, rejects_source: DataFrame, paths: ClickTotalsPaths,
-                         trigger: dict | None = None, redelivery_horizon: str | None = None) -> list[StreamingQuery]:
+                         trigger: dict | None = None) -> list[StreamingQuery]:
     """Start the totals query (update mode, upserting into the store) and the rejects query.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``, for example
@@ -59,7 +59,7 @@ def start_running_totals(messages: DataFrame, rejects_source: DataFrame, paths:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         store.upsert_batch(batch, batch_id, paths.store)
 
-    totals = (running_totals(messages, redelivery_horizon).writeStream.outputMode("update")
+    totals = (running_totals(messages).writeStream.outputMode("update")
               .option("checkpointLocation", paths.checkpoint).foreachBatch(upsert).trigger(**trigger).start())
     rejects = (rejected_messages(rejects_source).writeStream.format("parquet").outputMode("append")
                .option("checkpointLocation", paths.rejects_checkpoint).option("path", paths.rejects)
@@ -126,18 +126,15 @@ def click_batch_totals(spark: SparkSession, folder: str, root: str | None = None
 WINDOW_TOTALS_SCHEMA = "uid string, window_start timestamp, window_end timestamp, clicks bigint, events bigint"
 
 
-def running_window_totals(messages: DataFrame, width: str = "5 seconds", lateness: str | None = None) -> DataFrame:
+def running_window_totals(messages: DataFrame, width: str = "5 seconds") -> DataFrame:
     """Clicks and events per user and event-time window over a message stream.
 
-    Without ``lateness`` every window stays open, so an event counts in its own window however
-    late it arrives and the final result equals the batch totals; state then grows with the
-    number of (user, window) pairs. With a lateness such as ``"2 days"``, a watermark on event
-    time lets windows close and their state go, and events later than that are dropped.
+    Every window stays open, so an event counts in its own window however late it arrives and
+    the final result equals the batch totals. State grows with the number of (user, window)
+    pairs and lies in the session's RocksDB state store.
     """
     events = valid_click_events(parse_click_messages(distinct_positions(messages, CLICK_TOPIC)))
     timed = events.where(F.col("event_time").isNotNull())
-    if lateness:
-        timed = timed.withWatermark("event_time", lateness)
     grouped = timed.groupBy("uid", F.window("event_time", width).alias("w")).agg(
         F.sum("click_count").cast("bigint").alias("clicks"), F.count(F.lit(1)).alias("events"))
     return grouped.select("uid", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -145,14 +142,14 @@ def running_window_totals(messages: DataFrame, width: str = "5 seconds", latenes
 
 
 def run_window_totals(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
-                      width: str = "5 seconds", lateness: str | None = None) -> DataFrame:
+                      width: str = "5 seconds") -> DataFrame:
     """Process everything available under ``source`` (resuming from ``root``), upserting each
     changed window's absolute totals into a keyed store, and return the store's current rows."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         store.upsert_batch(batch, batch_id, f"{root}/store")
 
-    query = (running_window_totals(file_message_stream(spark, source, max_files_per_trigger), width, lateness)
+    query = (running_window_totals(file_message_stream(spark, source, max_files_per_trigger), width)
              .writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
              .foreachBatch(upsert).trigger(availableNow=True).start())
     query.awaitTermination()

@@ -49,19 +49,11 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topics: st
                          F.col("value").cast("string").alias("value"))
 
 
-def distinct_positions(messages: DataFrame, topic: str, redelivery_horizon: str | None = None) -> DataFrame:
+def distinct_positions(messages: DataFrame, topic: str) -> DataFrame:
     """Messages of ``topic``, each log position once.
 
-    Without ``redelivery_horizon`` the stream remembers every position it has seen, which is
-    exact whatever the delay of a redelivered copy or the order in which messages arrive; the
-    state grows with the log, so use a RocksDB state store at scale. With a horizon such as
-    ``"2 hours"``, positions are forgotten once the broker time has moved that far past them,
-    and, as with any watermark, messages whose broker time is already further behind the
-    newest seen than the horizon are dropped as late. Use it only for logs read in broker-time
-    order.
+    The stream remembers every position it has seen, which is exact whatever the delay of a
+    redelivered copy or the order in which messages arrive. That state grows with the log; the
+    session's RocksDB state store keeps it on disk.
     """
-    picked = messages.where(F.col("topic") == topic)
-    if redelivery_horizon:
-        return picked.withWatermark("ts", redelivery_horizon).dropDuplicatesWithinWatermark(
-            ["topic", "partition", "offset"])
-    return picked.dropDuplicates(["topic", "partition", "offset"])
+    return messages.where(F.col("topic") == topic).dropDuplicates(["topic", "partition", "offset"])

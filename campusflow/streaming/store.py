@@ -26,7 +26,9 @@ def current(spark: SparkSession, store_dir: str, keys: Sequence[str], schema: st
     """The latest value of every key (one row per key), or no rows for an empty store."""
     try:
         history = spark.read.parquet(store_dir)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     keys = list(keys)
     values = [c for c in history.columns if c not in keys and c != "batch_id"]

@@ -36,7 +36,9 @@ def start_word_counts(messages: DataFrame, out_dir: str, checkpoint: str, trigge
 def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     try:
         snapshots = spark.read.parquet(out_dir)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "word string, count bigint")
     last = snapshots.agg(F.max("batch_id")).first()[0]
     return snapshots.where(F.col("batch_id") == last).select("word", "count")
