@@ -20,6 +20,7 @@ from ..functions.numbers import strict_long
 from ..functions.timefmt import format_instant, parse_day_or_time
 from ..operators.joins import flagged_join, one_match_lookup
 from ..operators.rows import emit_where
+from ..operators.windows import with_group_total, with_row_number
 from ..operators.ordering import top_k
 from ..session import new_work_dir
 from ..sinks.files import write_csv
@@ -105,6 +106,16 @@ def extra_levels(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(EXTRA_LEVELS, LEVELS_SCHEMA)
 
 
+def level_ranking(detail: DataFrame) -> DataFrame:
+    """Types ranked by students within each level, with the level's total and the type's share.
+
+    The windows run over (type, level) totals, one row per pair, after the lines are summed up."""
+    ranked = with_row_number(with_group_total(detail, ["level"], "students", "level_students"), ["level"],
+                             [F.col("students").desc(), F.col("type").asc()], "rank")
+    share = F.when(F.col("level_students") != 0, F.col("students") / F.col("level_students"))
+    return ranked.select("level", "rank", "type", "students", "courses", "level_students", share.alias("share"))
+
+
 def levels_with_extras(spark: SparkSession, levels: DataFrame) -> DataFrame:
     """The level totals followed by the fixed rows, duplicates kept."""
     return levels.unionByName(extra_levels(spark))
@@ -170,6 +181,11 @@ def course_type_level_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _detail(spark, folder)
 
 
+def course_level_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Course types ranked within each level over all snapshot files."""
+    return level_ranking(_detail(spark, folder))
+
+
 def course_level_totals(spark: SparkSession, folder: str) -> DataFrame:
     return level_totals(_detail(spark, folder))
 

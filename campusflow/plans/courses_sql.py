@@ -42,6 +42,13 @@ SELECT file_path, line_no, type, level, title, url, image_path, image_url, stude
 FROM valid
 """
 
+LEVEL_RANKING_SQL = SNAPSHOT_LINES_CTE + """
+SELECT level, CAST(row_number() OVER (PARTITION BY level ORDER BY students DESC, type) AS INTEGER) AS rank, type, students,
+       courses, CAST(sum(students) OVER (PARTITION BY level) AS BIGINT) AS level_students,
+       students / nullif(sum(students) OVER (PARTITION BY level), 0)::DOUBLE AS share
+FROM detail
+"""
+
 TYPE_LEVEL_TOTALS_SQL = SNAPSHOT_LINES_CTE + "SELECT type, level, students, courses FROM detail"
 
 LEVEL_TOTALS_SQL = SNAPSHOT_LINES_CTE + "SELECT level, level_students, level_courses FROM levels"

@@ -15,6 +15,7 @@ JOBS = [
     (courses.course_lines_parse, courses_sql.COURSE_LINES_PARSE_SQL),
     (courses.course_line_rejects, courses_sql.COURSE_LINE_REJECTS_SQL),
     (courses.course_type_level_totals, courses_sql.TYPE_LEVEL_TOTALS_SQL),
+    (courses.course_level_ranking, courses_sql.LEVEL_RANKING_SQL),
     (courses.course_level_totals, courses_sql.LEVEL_TOTALS_SQL),
     (courses.course_level_totals_with_extras, courses_sql.LEVEL_TOTALS_WITH_EXTRAS_SQL),
     (courses.course_level_join, courses_sql.LEVEL_INNER_JOIN_SQL),

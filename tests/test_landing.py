@@ -54,3 +54,11 @@ def test_consolidation_keeps_equal_names(spark):
                                   "file_path string, modified timestamp, size long, content string")
     got = sorted((r.run, r.value, r.tag) for r in landing.consolidate(files, "t1").collect())
     assert got == [("run-1", "a", "t1"), ("run-2", "b", "t1")]
+
+
+def test_a_run_repeated_after_a_lost_progress_row_loads_nothing_twice(spark, small_dir, scratch):
+    files = landing.tables.load(spark, small_dir, "course_files")
+    loaded = landing.ingest_increment(spark, files, f"{scratch}/lines", f"{scratch}/progress").count()
+    # The second progress folder is empty, as if the first run had stopped before recording its progress.
+    landing.ingest_increment(spark, files, f"{scratch}/lines", f"{scratch}/other_progress")
+    assert spark.read.parquet(f"{scratch}/lines").count() == loaded > 0
