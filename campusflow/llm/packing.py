@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..tables import load
 from .staging import shuffle_partitions, stored
-from .tokens import default_tokenizer, document_ids, text_encoder
+from .tokens import default_tokenizer, text_encoder
 
 CAPACITY = 1024
 #: Lengths are rounded up to multiples of this many tokens when patterns are sought.
@@ -49,8 +49,8 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY
                             ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())])
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = document_ids(encoder, text.as_py())
+            texts = (text.as_py() for text in batch.column("text"))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.documents(texts)):
                 for start in range(0, len(ids), capacity):
                     piece = ids[start:start + capacity].tobytes()
                     rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids), piece))

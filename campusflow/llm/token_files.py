@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..session import new_work_dir
 from ..tables import load
 from .staging import shuffle_partitions, stored
-from .tokens import default_tokenizer, document_ids, text_encoder
+from .tokens import default_tokenizer, text_encoder
 
 IDS_PER_FILE = 8_000_000
 SKIPPABLE_FRAME = 0x184D2A5E
@@ -96,9 +96,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, ids_per_f
             return pa.RecordBatch.from_arrays([pa.array([pack_file(named, tokens)[:-1]], pa.binary())], ["content"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            texts = (text.as_py() for text in batch.column("text"))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.documents(texts)):
                 named.append(doc_id)
-                tokens.append(document_ids(encoder, text.as_py()))
+                tokens.append(ids)
                 held += len(tokens[-1])
                 if held >= ids_per_file:
                     yield packed()

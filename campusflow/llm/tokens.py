@@ -2,8 +2,9 @@
 
 Byte-level BPE never merges across the boundary between a visible character and the white space
 after it, so a text's ids are the ids of its words (each with the white space before it) one
-after another. Each Python worker remembers the ids of words it has met and gives the tokenizer
-only new ones, which is several times faster than encoding every text anew.
+after another. Each Python worker numbers the words it meets and remembers their ids; only new
+words go to the tokenizer, strung together, and the ids of many texts are then looked up at once.
+That is several times faster than encoding every text anew.
 """
 
 from __future__ import annotations
@@ -11,17 +12,35 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from typing import Iterable, Iterator
 
 import numpy as np
 
 END_OF_DOCUMENT = 0
-#: Words in each of the two tables, of recent and of older words, that a worker keeps.
-REMEMBERED_WORDS = 400_000
+#: Words that a worker remembers before it starts afresh.
+REMEMBERED_WORDS = 1_000_000
+#: Characters of text that are looked up at once, unless one text is longer.
+CHARACTERS_AT_ONCE = 1_000_000
 
-_WORDS = re.compile(r"\s*\S+|\s+").findall
-#: White space that regular expression engines disagree about; such texts are encoded whole.
-_UNUSUAL_SPACE = re.compile("[%s]" % "".join(
-    c for c in map(chr, range(0x10000)) if c.isspace() and c not in " \t\n\r\f\v")).search
+#: White space that belongs together: only a single space between visible characters starts a word.
+_RUN_OF_SPACE = re.compile(r"[ \n]{3}|[ \n]{2}\Z").search
+_OTHER_SPACE = re.compile("[\0%s]" % "".join(c for c in map(chr, range(0x10000)) if c.isspace() and c not in " \n")).search
+_SINGLE_SPACES = re.compile(r"(?<=\S)(?= \S)").split
+
+
+def split_words(text: str) -> list[str]:
+    """Parts of a text that can be encoded one by one; joined, they are the text."""
+    if _OTHER_SPACE(text) or _RUN_OF_SPACE(text):
+        return _SINGLE_SPACES(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
 
 
 class TextEncoder:
@@ -34,49 +53,85 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
         self._remembered = remembered
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
         # Byte-level tokens have one character for each byte that they stand for.
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
         self._bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
         for token, number in vocabulary.items():
             self._bytes[number] = len(token)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with one entry, None, which stands for the end of a document."""
+        self._numbers = _Numbers({None: 0})
+        self._ids, self._n_ids = np.full(1 << 16, END_OF_DOCUMENT, "<u4"), 1
+        self._first, self._count = np.zeros(1 << 16, np.int64), np.ones(1 << 16, np.int64)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of new words that begin with white space and end without it; such words
-        can follow each other in one text."""
-        text = "".join(words)
+    def _learn(self, words: list[str], first_number: int) -> None:
+        """Remember the ids of new words, numbered from ``first_number``. Those that begin with white
+        space and end without it can follow each other in one text; the others are encoded singly."""
+        follows = np.fromiter((w[:1].isspace() and not w[-1:].isspace() for w in words), bool, len(words))
+        strung = [w for w, f in zip(words, follows.tolist()) if f]
+        single = self._encode([w for w, f in zip(words, follows.tolist()) if not f])
+        text = "".join(strung)
         [ids] = self._encode([text])
-        lengths = list(map(len, words)) if text.isascii() else [len(w.encode()) for w in words]
+        lengths = np.fromiter(map(len, strung) if text.isascii() else (len(w.encode()) for w in strung), np.int64, len(strung))
         ends = np.searchsorted(np.cumsum(self._bytes[ids]), np.cumsum(lengths)) + 1
-        data, start = ids.tobytes(), 0
-        for word, end in zip(words, (4 * ends).tolist()):
-            self._recent[word] = data[start:end]
-            start = end
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of one whole text as 32-bit numbers; a null text has none."""
-        if not text:
-            return np.empty(0, "<u4")
-        if _UNUSUAL_SPACE(text):
-            return self._encode([text])[0]
-        words = _WORDS(text)
-        if len(self._recent) > self._remembered:
-            self._recent, self._older = {}, self._recent
-        recent, older = self._recent, self._older
-        if new := set(words).difference(recent):
-            for word in {words[0], words[-1]} & new:  # may lack white space before or have it behind
-                recent[word] = self._encode([word])[0].tobytes()
-                new.remove(word)
-            if known := {w for w in new if w in older}:
-                recent.update((w, older[w]) for w in known)
-                new -= known
-            if new:
-                self._learn(list(new))
-        return np.frombuffer(b"".join([recent[w] for w in words]), "<u4")
+        counts = np.empty(len(words), np.int64)
+        counts[follows], counts[~follows] = np.diff(ends, prepend=0), [len(s) for s in single]
+        firsts = np.empty(len(words), np.int64)
+        firsts[follows] = ends - counts[follows]
+        firsts[~follows] = len(ids) + np.cumsum(counts[~follows]) - counts[~follows]
+        found = np.concatenate([ids, *single])
+        self._first = _with_room(self._first, first_number + len(words))
+        self._count = _with_room(self._count, first_number + len(words))
+        self._ids = _with_room(self._ids, self._n_ids + len(found))
+        self._first[first_number:first_number + len(words)] = self._n_ids + firsts
+        self._count[first_number:first_number + len(words)] = counts
+        self._ids[self._n_ids:self._n_ids + len(found)] = found
+        self._n_ids += len(found)
+
+    def _documents(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self._numbers) > self._remembered:
+            self._forget()
+        words, ends = [], []
+        for text in texts:
+            if text:
+                words += split_words(text)
+            words.append(None)
+            ends.append(len(words))
+        known = len(self._numbers)
+        numbers = np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words))
+        if len(self._numbers) > known:
+            is_new = np.flatnonzero(numbers >= known)
+            _, at = np.unique(numbers[is_new], return_index=True)
+            self._learn([words[k] for k in is_new[at].tolist()], known)
+        counts = self._count[numbers]
+        before = np.concatenate([[0], np.cumsum(counts)])
+        ids = self._ids[np.arange(before[-1]) + np.repeat(self._first[numbers] - before[:-1], counts)]
+        return np.split(ids, before[ends[:-1]])
+
+    def documents(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """For each text its ids as 32-bit numbers, then the end-of-document id, which is all that a
+        null or empty text has."""
+        waiting, characters = [], 0
+        for text in texts:
+            waiting.append(text or "")
+            characters += len(waiting[-1])
+            if characters >= CHARACTERS_AT_ONCE:
+                yield from self._documents(waiting)
+                waiting, characters = [], 0
+        if waiting:
+            yield from self._documents(waiting)
+
+
+def _with_room(values: np.ndarray, size: int) -> np.ndarray:
+    """``values``, in an array of twice the needed size if they have no room for ``size``."""
+    if size <= len(values):
+        return values
+    return np.concatenate([values, np.empty(2 * size - len(values), values.dtype)])
 
 
 @lru_cache(maxsize=2)
@@ -85,11 +140,6 @@ def text_encoder(tokenizer_file: str) -> TextEncoder:
     return TextEncoder(tokenizer_file)
 
 
-def document_ids(encoder: TextEncoder, text: str | None) -> np.ndarray:
-    """Ids of one document: those of its text, then the end-of-document id."""
-    return np.append(encoder.encode(text), np.uint32(END_OF_DOCUMENT))
-
-
 def default_tokenizer() -> str:
     """``byte_bpe_50k.json`` in the folder named by the environment variable ``TOKENIZER_DIR``."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

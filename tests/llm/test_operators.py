@@ -72,18 +72,21 @@ def test_resharding_keeps_every_document_and_evens_out(spark, scratch):
 
 
 def test_remembered_words_give_the_ids_of_whole_texts(tokenizer):
-    encoder = tokens.TextEncoder(tokenizer, remembered=5)
-    texts = ["don't  stop\n\n now ", " a", "\t", "é  b", "<|endoftext|> x<|endoftext|>", "a\x1c b", *(" ".join(words(k, 30)) for k in range(5))]
-    for text in texts + texts:
-        assert encoder.encode(text).tolist() == encoder._tokenizer.encode(text, add_special_tokens=False).ids
+    encoder = tokens.TextEncoder(tokenizer, remembered=50)
+    rng = random.Random(5)
+    texts = ["don't  stop\n\n now ", " a", "\t", "é  b", "<|endoftext|> x<|endoftext|>", "a\x1c b", "a\n\n\nb", "a\0b", None, "",
+             *(" ".join(words(k, 30)) for k in range(5)), *("".join(rng.choices(" \n\tab.'é\x1c\xa0", k=12)) for _ in range(500))]
+    for _ in range(2):
+        for text, ids in zip(texts, encoder.documents(texts), strict=True):
+            assert ids.tolist() == encoder._tokenizer.encode(text or "", add_special_tokens=False).ids + [tokens.END_OF_DOCUMENT]
 
 
 def test_token_files_round_trip_and_notice_damage(spark, scratch, tokenizer):
     rows = [(k, t, "s") for k, t in enumerate([None, "", "one two", " ".join(words(1, 500)), "one two"])]
     token_files.write_token_files(frame(spark, rows), f"{scratch}/tokens", tokenizer, ids_per_file=100)
     found = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in token_files.read_token_files(spark, f"{scratch}/tokens").collect()}
-    encoder = tokens.text_encoder(tokenizer)
-    assert found == {k: tokens.document_ids(encoder, t).tolist() for k, t, _ in rows}
+    expected = tokens.text_encoder(tokenizer).documents(t for _, t, _ in rows)
+    assert found == {k: ids.tolist() for (k, _, _), ids in zip(rows, expected)}
     index = token_files.token_file_index(spark, f"{scratch}/tokens").orderBy("doc_id").collect()
     assert [r["start"] for r in index] == [0, *itertools.accumulate(r["n_tokens"] for r in index[:-1])]
     packed = bytearray(token_files.pack_file([7, None], [np.arange(50, dtype="<u4"), np.arange(9, dtype="<u4")]))
