@@ -2,6 +2,7 @@
 
 import pytest
 
+from campusflow import tables
 from campusflow.plans import calendar, categories, clicks, course_catalog, courses, landing, offsets, words
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -68,3 +69,12 @@ def test_snapshot_write_shuffles_catalog_rows_not_copies(spark, small_dir):
 def test_expansion_totals_never_expand_days(spark, small_dir):
     plan = _plan(course_catalog.course_catalog_snapshot_totals(spark, small_dir))
     assert "sequence" not in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_backlog_joins_agree_and_skip_read_messages_before_the_shuffle(spark, odd_dir):
+    saved = offsets.saved_offsets(tables.load(spark, odd_dir, "consumer_offsets"))
+    messages = offsets.load_messages(spark, odd_dir)
+    small, large = (offsets.backlog_messages(messages, saved, broadcast_rows=n) for n in (10**6, 0))
+    assert small.exceptAll(large).isEmpty() and large.exceptAll(small).isEmpty()
+    plan = _plan(small)
+    assert plan.index("HashAggregate") < plan.rindex("_earliest")
