@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from campusflow import tables
 from campusflow.plans import calendar
+from campusflow.session import unique_name
+from campusflow.sources import catalog
 
 
 def test_quarter_folders_replace_only_their_quarter(spark, small_dir, scratch):
@@ -30,14 +32,24 @@ def test_jdbc_append_accumulates(spark, small_dir):
 
 
 def test_month_first_table_is_bucketed(spark, small_dir, scratch):
-    name = "month_first_check"
-    out = calendar.dim_date_month_first(spark, small_dir, name, scratch)
-    assert out.count() == 12
+    name = unique_name("month_first_check")
+    for _ in range(2):  # the second run replaces the table
+        out = calendar.dim_date_month_first(spark, small_dir, name, scratch)
+        assert out.count() == 12
     desc = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-    assert "4 buckets" in desc.get("Num Buckets", "4 buckets") or desc.get("Num Buckets") == "4"
+    assert desc["Num Buckets"] == "4"
     assert set(out.columns) == {"date", "month", "month_sum_date", "rn"}
 
 
+def test_insert_overwrite_replaces_all_rows(spark, scratch):
+    name, view = unique_name("filled"), unique_name("new_rows")
+    catalog.create_parquet_table(spark, name, "n BIGINT", f"{scratch}/filled")
+    for n in (5, 3):
+        spark.range(n).createOrReplaceTempView(view)
+        catalog.insert_overwrite_from_view(spark, name, view)
+    assert spark.table(name).count() == 3
+
+
 def test_window_and_aggregate_first_rows_agree(spark, small_dir):
     from campusflow.operators.windows import first_per_group_window
     dim = tables.load(spark, small_dir, "dim_date")
