@@ -75,7 +75,8 @@ def test_remembered_words_give_the_ids_of_whole_texts(tokenizer):
     encoder = tokens.TextEncoder(tokenizer, remembered=50)
     rng = random.Random(5)
     texts = ["don't  stop\n\n now ", " a", "\t", "é  b", "<|endoftext|> x<|endoftext|>", "a\x1c b", "a\n\n\nb", "a\0b", None, "",
-             *(" ".join(words(k, 30)) for k in range(5)), *("".join(rng.choices(" \n\tab.'é\x1c\xa0", k=12)) for _ in range(500))]
+             *(" ".join(words(k, 30)) for k in range(5)), *("".join(rng.choices(" \n\tab.'é\x1c\xa0", k=12)) for _ in range(500)),
+             *("".join(rng.choices([" ", " ", "\n", "it's", "'ll", "the", "12", "²", "x×y", "Ж", "中", "ª", "_", ",", "...", "\0"], k=9)) for _ in range(500))]
     for _ in range(2):
         for text, ids in zip(texts, encoder.documents(texts), strict=True):
             assert ids.tolist() == encoder._tokenizer.encode(text or "", add_special_tokens=False).ids + [tokens.END_OF_DOCUMENT]
