@@ -1,109 +1,264 @@
-"""Repeated passages by winnowing over line hashes.
-
-A passage is a run of consecutive lines with at least ``min_words`` words; a single long line is
-one. Every document is covered by windows, the shortest runs of lines that reach ``min_words``
-words from each line onwards and back. Winnowing selects the smallest line hash of each window
-as a fingerprint, so two documents that share a passage are guaranteed to share a fingerprint.
-Only windows whose fingerprint occurs again are looked at further: equal windows are joined to
-the position where the first of them stands. Windows overlap, so matches extend from the
-fingerprint both ways to the ends of the shared run. The first occurrence, in order of document
-id and line, stays; the lines of all later ones are deleted.
-
-A passage may occur in any share of the documents: its positions are only counted and compared
-with the first, never with each other.
+"""Repeated passages, found word by word.
+
+A passage is a run of ``min_words`` or more consecutive words that also stands earlier, in another
+document or the same one. It may begin and end inside a line; white space, line ends included,
+only separates words. Every run of exactly ``min_words`` words is hashed and compared with all
+others, so each passage is found in its full length, whatever stands around it. The first
+occurrence of a run, in order of document id and place, stays; the words of later ones are deleted.
+
+There is a run for almost every word, too many for a table row each. Tasks therefore hash a slice
+of documents at once and send packed arrays: first to the partition that compares the runs with
+such hashes, then the places of repeats back to the partition that puts the slice together.
 """
 
+import re
 from typing import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..tables import load
-from .staging import stored
+from .staging import shuffle_partitions, stored
 
 MIN_WORDS = 10
+#: Bytes of text hashed at once. Each takes some 50 bytes of memory meanwhile.
+SLICE_BYTES = 4 << 20
+
+_SPACES = b" \t\n\r\x0b\x0c"
+_WORD = re.compile(r"[^ \t\n\r\x0b\x0c]+")
+_FACTOR = 0x9E3779B97F4A7C15
+_LETTERS = np.random.Generator(np.random.PCG64(1)).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+_LETTERS[list(_SPACES)] = 0
+
+#: A run: its hash, the document's id (for one without, the text's hash), the document's number in its slice and the first word's in the document.
+_RUN = np.dtype([("run", "<u8"), ("id", "<i8"), ("unnamed", "u1"), ("doc", "<u4"), ("at", "<u4")])
+#: Words to delete: the document's number in its slice, the first word's in the document, and how many.
+_REPEAT = np.dtype([("doc", "<u4"), ("at", "<u4"), ("length", "<u4")])
+_DOCUMENT = np.dtype([("id", "<i8"), ("unnamed", "u1"), ("text_key", "<i8"), ("words", "<u4")])
+_PACKED = pa.schema([("target", pa.int32()), ("slice", pa.int64()), ("kind", pa.int32()), ("data", pa.binary())])
+_SPANS = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
+_PACKED_COLUMNS = "target int, slice long, kind int, data binary"
+_RUNS, _REPEATS, _DOCUMENTS = range(3)
+
+
+def _pack(records: np.ndarray) -> bytes:
+    """Records as compressed differences, byte by byte, since neighbours are alike."""
+    planes = np.ascontiguousarray(records).view(np.uint8).reshape(len(records), -1).T
+    return zstandard.ZstdCompressor(level=1).compress(np.diff(planes, axis=1, prepend=np.uint8(0)).tobytes())
+
+
+def _unpack(data: bytes, kind: np.dtype) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(kind.itemsize, -1)
+    return np.ascontiguousarray(np.cumsum(planes, axis=1, dtype=np.uint8).T).view(kind).ravel()
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, and how many words each text has."""
+    letters = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+    values = _LETTERS[letters]
+    inside = values != 0
+    starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+    text_ends = np.cumsum([len(t) + 1 for t in texts])
+    counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
+    if not len(starts):
+        return np.zeros(0, np.uint64), counts
+    # A polynomial of the word's bytes; the powers are those of the place in the slice, and so are taken back.
+    powers, inverse = (np.cumprod(np.full(len(letters), f, np.uint64)) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+    hashes = np.add.reduceat(values * powers, starts) * inverse[starts]
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32)), counts
+
+
+def _runs(ids: list, keys: list, texts: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``min_words`` words of a slice, and its documents."""
+    hashes, counts = word_hashes(texts)
+    documents = np.zeros(len(texts), _DOCUMENT)
+    documents["unnamed"] = [i is None for i in ids]
+    documents["id"] = [key if i is None else i for i, key in zip(ids, keys)]
+    documents["text_key"], documents["words"] = keys, counts
+    begins = np.cumsum(counts) - counts
+    n = max(len(hashes) - min_words + 1, 0)
+    doc = np.repeat(np.arange(len(texts)), counts)
+    starts = np.flatnonzero(doc[:n] == doc[len(doc) - n:])
+    total = np.zeros(n, np.uint64)
+    for k in range(min_words):
+        total = total * np.uint64(_FACTOR) + hashes[k:k + n]
+    runs = np.zeros(len(starts), _RUN)
+    runs["run"], runs["doc"] = (total ^ (total >> np.uint64(31)))[starts], doc[starts]
+    runs["id"], runs["unnamed"] = documents["id"][runs["doc"]], documents["unnamed"][runs["doc"]]
+    runs["at"] = starts - begins[runs["doc"]]
+    return runs, documents
+
+
+def later_repeats(runs: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``runs`` also stand earlier, and how many words at the end of each to delete: all,
+    unless it overlaps the first occurrence."""
+    order = np.argsort(runs["run"])
+    same = runs["run"][order[1:]] == runs["run"][order[:-1]]
+    order = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])] if len(order) else order
+    found = runs[order]
+    by_place = np.lexsort((found["at"], found["id"], found["unnamed"], found["run"]))
+    order, found = order[by_place], found[by_place]
+    begins = np.flatnonzero(np.diff(found["run"], prepend=~found["run"][:1]))
+    first = found[np.repeat(begins, np.diff(begins, append=len(found)))]
+    own = (found["id"] == first["id"]) & (found["unnamed"] == first["unnamed"])
+    length = np.where(own, np.minimum(found["at"] - first["at"], min_words), min_words)
+    return order[length > 0], length[length > 0]
 
-_WINDOWS = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("first", pa.int32()), ("last", pa.int32()),
-                      ("fingerprint", pa.int64()), ("selects", pa.bool_()), ("run", pa.int64())])
-
-
-def line_windows(text: str, min_words: int) -> Iterator[tuple[int, int, int, bool, int]]:
-    """Windows of a text: first and last line, fingerprint, whether this is the first window to
-    select the fingerprint's line, and a hash of all its lines. Blank lines are passed over, and
-    white space at a line's ends is ignored."""
-    import xxhash
-
-    lines = [(k, line.strip()) for k, line in enumerate(text.encode("utf-8", "surrogatepass").split(b"\n"))]
-    lines = [(k, line) for k, line in lines if line]
-    before = np.concatenate([[0], np.cumsum([len(line.split()) for _, line in lines])]).astype(np.int64)
-    # From each line onwards to the first that completes min_words, and back in the same way.
-    ends = np.searchsorted(before, before[:-1] + min_words)
-    starts = np.searchsorted(before, before[1:] - min_words, side="right") - 1
-    spans = {(i, int(e)) for i, e in enumerate(ends) if e < len(before)}
-    spans |= {(int(s), i + 1) for i, s in enumerate(starts) if s >= 0}
-    hashes = [xxhash.xxh64_intdigest(line) for _, line in lines] if spans else []
-    selected = set()
-    for i, e in sorted(spans):
-        k = min(range(i, e), key=hashes.__getitem__)
-        run = hashes[i] if e == i + 1 else xxhash.xxh64_intdigest(np.array(hashes[i:e], np.uint64).tobytes())
-        yield lines[i][0], lines[e - 1][0], hashes[k], k not in selected, run
-        selected.add(k)
-
-
-def _windows(docs: DataFrame, min_words: int) -> DataFrame:
-    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def _rows(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _PACKED)], schema=_PACKED)
+
+
+def _split(records: np.ndarray, by: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The records of each number in ``by``, in their order."""
+    if not len(by):
+        return
+    by = by.astype(np.min_scalar_type(int(by.max())))
+    order = np.argsort(by, kind="stable")
+    ranked = by[order]
+    begins = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+    for begin, end in zip(begins, [*begins[1:], len(by)]):
+        yield int(ranked[begin]), records[order[begin:end]]
+
+
+def _spans(documents: np.ndarray, repeats: np.ndarray) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """Each document with repeats, by number, and its stretches of words to delete."""
+    # One place is left out between documents, so that stretches in two of them never touch.
+    begins = np.cumsum(documents["words"].astype(np.int64) + 1) - documents["words"] - 1
+    places = int(begins[-1]) + int(documents["words"][-1]) + 2
+    first = begins[repeats["doc"]] + repeats["at"]
+    deleted = np.cumsum(np.bincount(first, minlength=places) - np.bincount(first + repeats["length"], minlength=places)) > 0
+    edges = np.flatnonzero(np.diff(deleted, prepend=False)).reshape(-1, 2)
+    doc = np.searchsorted(begins, edges[:, 0], side="right") - 1
+    for k, own in _split(edges - begins[doc][:, None], doc):
+        yield k, [(int(a), int(b) - 1) for a, b in own]
+
+
+def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Documents with words to delete: ``doc_id``, ``text_key`` (hash of the text) and ``spans``,
+    the first and last word (from 0) of each stretch of later repeats."""
+    targets = shuffle_partitions(docs)
+
+    def home(number: int) -> int:
+        return (number * _FACTOR % (1 << 64) >> 32) % targets
+
+    def hash_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            rows = []
-            for doc_id, key, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_key")), batch.column("text")):
-                rows += [(doc_id, key, first, last, _signed(mark), selects, _signed(run))
-                         for first, last, mark, selects, run in line_windows(text.as_py() or "", min_words)]
-            columns = zip(*rows) if rows else [()] * len(_WINDOWS)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _WINDOWS)], schema=_WINDOWS)
+            ids, keys = (batch.column(c).to_pylist() for c in ("doc_id", "text_key"))
+            texts = [t or b"" for t in batch.column("text").to_pylist()]
+            for _, chosen in _split(np.arange(len(texts)), np.cumsum([len(t) for t in texts]) // SLICE_BYTES):
+                runs, documents = _runs(*([column[k] for k in chosen] for column in (ids, keys, texts)), min_words)
+                if len(runs):
+                    to = (runs["run"] >> np.uint64(20)) % np.uint64(targets)
+                    yield _rows([(home(number), number, _DOCUMENTS, _pack(documents)),
+                                 *((k, number, _RUNS, _pack(some)) for k, some in _split(runs, to))])
+                number += 1
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, parts, rows = [], [], []
+        for _, number, kind, data in _read(batches):
+            if kind == _DOCUMENTS:
+                rows.append((home(number), number, kind, data))
+            else:
+                numbers.append(number)
+                parts.append(_unpack(data, _RUN))
+        if parts:
+            origin, runs = np.repeat(np.arange(len(parts)), [len(p) for p in parts]), np.concatenate(parts)
+            parts.clear()
+            later, length = later_repeats(runs, min_words)
+            repeats = np.zeros(len(later), _REPEAT)
+            repeats["doc"], repeats["at"], repeats["length"] = runs["doc"][later], runs["at"][later] + min_words - length, length
+            rows += [(home(numbers[k]), numbers[k], _REPEATS, _pack(some)) for k, some in _split(repeats, origin[later])]
+        if rows:
+            yield _rows(rows)
+
+    def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents, repeats = {}, {}
+        for _, number, kind, data in _read(batches):
+            if kind == _DOCUMENTS:
+                documents[number] = data
+            else:
+                repeats.setdefault(number, []).append(data)
+        for number, parts in repeats.items():
+            known = _unpack(documents[number], _DOCUMENT)
+            found = list(_spans(known, np.concatenate([_unpack(p, _REPEAT) for p in parts])))
+            own = known[[k for k, _ in found]]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(own["id"], mask=own["unnamed"] == 1), pa.array(own["text_key"]),
+                pa.array([[{"first": a, "last": b} for a, b in spans] for _, spans in found], _SPANS)], ["doc_id", "text_key", "spans"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        windows, "doc_id long, text_key long, first int, last int, fingerprint long, selects boolean, run long")
+    keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary"))
+    runs = keyed.mapInArrow(hash_slices, _PACKED_COLUMNS).repartitionById(targets, F.col("target"))
+    repeats = runs.mapInArrow(compare, _PACKED_COLUMNS).repartitionById(targets, F.col("target"))
+    return repeats.mapInArrow(assemble, "doc_id long, text_key long, spans array<struct<first: int, last: int>>")
 
 
-def _signed(number: int) -> int:
-    return number - (1 << 64) if number >> 63 else number
+def without_words(text: str, spans: list[dict]) -> tuple[str, int, int, bool]:
+    """The text without the words of ``spans``, how many lines went whole, how many words went, and
+    whether none is left. Blank lines inside a deleted stretch go with it; other lines stay as they are."""
+    ends = iter([*((s["first"], s["last"]) for s in sorted(spans, key=lambda s: s["first"])), (float("inf"),) * 2])
+    first, last = next(ends)
+    kept, n, removed, lines = [], 0, 0, text.split("\n")
+    for line in lines:
+        words = [m.span() for m in _WORD.finditer(line)]
+        if not words:
+            if not first < n <= last:
+                kept.append(line)
+            continue
+        pieces, begin, gone = [], 0, 0
+        for k, (start, _) in enumerate(words):
+            if n + k > last:
+                first, last = next(ends)
+            if n + k >= first:
+                if begin is not None:
+                    pieces.append(line[begin:start])
+                    begin = None
+                gone += 1
+            elif begin is None:
+                begin = start
+        n, removed = n + len(words), removed + gone
+        if gone < len(words):
+            # White space before a deleted stretch stays, unless the line now ends there.
+            kept.append("".join(pieces).rstrip() if begin is None else "".join(pieces) + line[begin:])
+    return "\n".join(kept), len(lines) - len(kept), removed, removed == n
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Documents with lines to delete: ``doc_id``, ``text_key`` (hash of the text) and ``spans``,
-    the first and last line (from 0) of each later repeat."""
-    windows = stored(_windows(docs, min_words), "line-windows")
-    again = windows.where("selects").groupBy("fingerprint").agg(F.count("*").alias("_n")).where("_n > 1").select("fingerprint")
-    candidates = stored(windows.join(again, "fingerprint").select("doc_id", "text_key", "first", "last", "run"), "line-matches")
-    # Rows without a doc_id come last.
-    position = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.col("first"))
-    earliest = candidates.groupBy("run").agg(F.min(position).alias("_source"), F.count("*").alias("_n")).where("_n > 1")
-    later = candidates.join(earliest, "run").where(position > F.col("_source"))
-    return later.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+def _shortened(text: pa.Array, spans: pa.Array) -> pa.Array:
+    rows = [without_words(t, s) if s else (None, 0, 0, False)
+            for t, s in zip((t.as_py() if s.is_valid else None for t, s in zip(text, spans)), spans.to_pylist())]
+    columns = zip(*rows) if rows else [()] * 4
+    return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.int32(), pa.bool_()))],
+                                      ["text", "lines_removed", "words_removed", "emptied"])
 
 
 def delete_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with later repeats of passages deleted from ``text``, and two more columns:
-    ``lines_removed`` and ``emptied`` (every word was part of a repeat).
+    """``docs`` with later repeats of passages deleted from ``text``, and three more columns:
+    ``lines_removed`` (whole lines), ``words_removed`` and ``emptied`` (every word was part of a repeat).
 
     Texts without repeats, null and empty ones included, stay exactly as they are. Rows that
     repeat a ``doc_id`` and text are one document and are changed alike. Other columns are kept.
     """
-    spans = stored(repeated_lines(docs, min_words), "repeated-lines").select(
-        F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), "spans")
+    spans = stored(repeated_words(docs, min_words), "repeated-words").select(
+        F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), "spans").dropDuplicates(["_doc_id", "_text_key"])
+    shorten = F.arrow_udf(_shortened, "text string, lines_removed int, words_removed int, emptied boolean")
     joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_key")), "left")
-    lines = F.split("text", "\n", -1)
-    removed = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"]))))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    shortened = joined.withColumn("_lines", F.when(F.col("spans").isNotNull(), lines)).withColumn(
-        "_kept", F.when(F.col("spans").isNotNull(), kept))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform("_kept", lambda k: F.get("_lines", k)), "\n"))
-    result = shortened.select(
-        *[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
-        F.when(F.col("spans").isNull(), 0).otherwise(F.size("_lines") - F.size("_kept")).alias("lines_removed"))
-    return result.withColumn("emptied", (F.col("lines_removed") > 0) & ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
+    shortened = joined.withColumn("_short", shorten("text", "spans"))
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.col("_short.text"))
+    return shortened.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
+                            "_short.lines_removed", "_short.words_removed", "_short.emptied")
 
 
 def deduplicated_lines(spark, folder: str) -> DataFrame:

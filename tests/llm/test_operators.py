@@ -151,6 +151,32 @@ def test_later_passages_go_and_the_rest_stays(spark):
     assert [k for k, r in got.items() if r["emptied"]] == [5]
 
 
+def test_passages_inside_lines_go(spark):
+    passage, own = " ".join(words(1, 50)), [" ".join(words(20 + k, 8)) for k in range(6)]
+    shortest, less = " ".join(words(2, 10)), " ".join(words(3, 9))
+    texts = {1: f"{own[0]} {passage} {own[1]}\n{shortest} {less}", 2: f"{own[2]}\n{own[3]}  {passage} {own[4]}\n{own[5]}",
+             3: f"x {shortest}\ny {less}", 4: passage.replace(" ", "\n", 20) + " z", 5: "la " * 30}
+    got = {r["doc_id"]: r for r in line_dedup.delete_repeats(frame(spark, [(k, t, "s") for k, t in texts.items()])).collect()}
+    expected = {**texts, 2: f"{own[2]}\n{own[3]}  {own[4]}\n{own[5]}", 3: f"x\ny {less}", 4: "z", 5: " ".join(["la"] * 10)}
+    assert {k: r["text"] for k, r in got.items()} == expected
+    assert {k: r["words_removed"] for k, r in got.items()} == {1: 0, 2: 50, 3: 10, 4: 50, 5: 20}
+
+
+def test_deleted_words_equal_brute_force(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("ab", k=rng.randint(0, 40))) for _ in range(60)]
+    first, expected = {}, {}
+    for k, text in enumerate(texts):
+        w = text.split()
+        gone = set()
+        for at in range(len(w) - 5):
+            doc, begin = first.setdefault(tuple(w[at:at + 6]), (k, at))
+            gone |= set(range(at if doc != k else max(at, begin + 6), at + 6)) if (doc, begin) != (k, at) else set()
+        expected[k] = " ".join(x for j, x in enumerate(w) if j not in gone)
+    got = line_dedup.delete_repeats(frame(spark, [(k, t, "s") for k, t in enumerate(texts)]), 6).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == expected
+
+
 def test_importance_keeps_target_text(spark):
     rows = [(k, " ".join(words(k, 80)) if k % 4 else " ".join(w.upper() + "!!" for w in words(k, 80)), "s") for k in range(200)]
     labels = spark.createDataFrame([(k, int(k % 4 > 0)) for k in range(0, 200, 3)], "doc_id long, quality int")
