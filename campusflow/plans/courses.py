@@ -94,6 +94,14 @@ def daily_type_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def type_daily_trend(lines: DataFrame) -> DataFrame:
+    """Students and courses per base type (the type without digits at its end) and snapshot day, over all levels."""
+    base_type = F.regexp_replace("type", "[0-9]+\\z", "").alias("base_type")
+    return lines.groupBy(base_type, "snapshot_day").agg(
+        F.sum("student").cast("bigint").alias("students"), F.count(F.lit(1)).alias("courses")
+    )
+
+
 def level_totals(detail: DataFrame) -> DataFrame:
     """Roll (type, level) totals up per level; course counts are summed, not recounted."""
     return detail.groupBy("level").agg(
@@ -218,6 +226,11 @@ def course_top_groups(spark: SparkSession, folder: str) -> DataFrame:
     return top_groups(_detail(spark, folder))
 
 
+def course_type_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each base course type followed across the dated snapshots."""
+    return type_daily_trend(valid_lines(parse_snapshot_lines(tables.load(spark, folder, "course_files"))))
+
+
 def course_daily_type_totals(spark: SparkSession, folder: str) -> DataFrame:
     files = tables.load(spark, folder, "course_files")
     return daily_type_totals(valid_lines(parse_snapshot_lines(files)))

@@ -88,6 +88,12 @@ ORDER BY type DESC, students DESC, level ASC
 LIMIT 20
 """
 
+TYPE_DAILY_TREND_SQL = SNAPSHOT_LINES_CTE + """
+SELECT regexp_replace(type, '[0-9]+$', '') AS base_type, snapshot_day, CAST(sum(student) AS BIGINT) AS students,
+       count(*) AS courses
+FROM valid GROUP BY ALL
+"""
+
 DAILY_TYPE_TOTALS_SQL = SNAPSHOT_LINES_CTE + """
 SELECT snapshot_day, type, level, CAST(sum(student) AS BIGINT) AS students, count(*) AS courses
 FROM valid GROUP BY snapshot_day, type, level

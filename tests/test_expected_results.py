@@ -24,6 +24,7 @@ JOBS = [
     (courses.course_level_lookup, courses_sql.LEVEL_LOOKUP_SQL),
     (courses.course_top_groups, courses_sql.TOP_GROUPS_SQL),
     (courses.course_daily_type_totals, courses_sql.DAILY_TYPE_TOTALS_SQL),
+    (courses.course_type_daily_trend, courses_sql.TYPE_DAILY_TREND_SQL),
     (courses.course_report, courses_sql.LEVEL_INNER_JOIN_SQL),
     (courses.normalize_timestamps, courses_sql.NORMALIZE_TIMESTAMPS_SQL),
     (course_catalog.course_catalog_snapshot_totals, course_catalog_sql.SNAPSHOT_TOTALS_SQL),
