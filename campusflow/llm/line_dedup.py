@@ -24,8 +24,10 @@ from ..tables import load
 from .staging import shuffle_partitions, stored
 
 MIN_WORDS = 10
-#: Bytes of text hashed at once. Each takes some 50 bytes of memory meanwhile.
+#: Bytes of text whose runs are sent together.
 SLICE_BYTES = 4 << 20
+#: Bytes of text whose words are hashed at once. Each takes some 50 bytes of memory meanwhile.
+HASHED_BYTES = 1 << 18
 
 _SPACES = b" \t\n\r\x0b\x0c"
 _WORD = re.compile(r"[^ \t\n\r\x0b\x0c]+")
@@ -75,7 +77,8 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _runs(ids: list, keys: list, texts: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Runs of ``min_words`` words of a slice, and its documents."""
-    hashes, counts = word_hashes(texts)
+    parts = _split(np.arange(len(texts)), np.cumsum([len(t) for t in texts]) // HASHED_BYTES)
+    hashes, counts = map(np.concatenate, zip(*(word_hashes([texts[k] for k in part]) for _, part in parts)))
     documents = np.zeros(len(texts), _DOCUMENT)
     documents["unnamed"] = [i is None for i in ids]
     documents["id"] = [key if i is None else i for i, key in zip(ids, keys)]
@@ -253,7 +256,8 @@ def delete_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     spans = stored(repeated_words(docs, min_words), "repeated-words").select(
         F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), "spans").dropDuplicates(["_doc_id", "_text_key"])
-    shorten = F.arrow_udf(_shortened, "text string, lines_removed int, words_removed int, emptied boolean")
+    # Marked so that a later filter on the new columns does not shorten every text a second time.
+    shorten = F.arrow_udf(_shortened, "text string, lines_removed int, words_removed int, emptied boolean").asNondeterministic()
     joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_key")), "left")
     shortened = joined.withColumn("_short", shorten("text", "spans"))
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.col("_short.text"))
