@@ -29,6 +29,8 @@ NGRAMS = (2, 4)
 LABELLED_DOCUMENTS = 20_000
 #: N-grams in the stretch of text that weights are taken for.
 STRETCH = 200
+#: Characters of text whose n-grams are held at once. Each takes some 30 bytes of memory meanwhile.
+PART_CHARACTERS = 1 << 20
 
 
 def hashed_ngrams(text: str | None) -> np.ndarray:
@@ -48,6 +50,18 @@ def hashed_ngrams(text: str | None) -> np.ndarray:
     return np.concatenate(found)
 
 
+def ngram_parts(text: str | None) -> Iterator[np.ndarray]:
+    """:func:`hashed_ngrams` of a text, of one part at a time if it is long. Parts end at white space
+    where there is any; n-grams across two parts are left out."""
+    text = text or ""
+    while len(text) > PART_CHARACTERS:
+        end = text.rfind(" ", 1, PART_CHARACTERS)
+        end = end if end > 0 else PART_CHARACTERS
+        yield hashed_ngrams(text[:end])
+        text = text[end:]
+    yield hashed_ngrams(text)
+
+
 def labelled_sample(labels: DataFrame, label: str, size: int = LABELLED_DOCUMENTS) -> DataFrame:
     """Up to ``size`` rows of ``labels`` that have a ``doc_id`` and a ``label``, picked by hash."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).select("doc_id", F.col(label).alias("label"))
@@ -65,7 +79,7 @@ def count_models(docs: DataFrame, labels: DataFrame, label: str = "quality",
         raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for text, good in zip(batch.column("text"), batch.column("label").to_pylist()):
-                found = np.bincount(hashed_ngrams(text.as_py()), minlength=BUCKETS)
+                found = sum(np.bincount(part, minlength=BUCKETS) for part in ngram_parts(text.as_py()))
                 raw += found
                 if good == 1:
                     target += found
@@ -85,10 +99,13 @@ def log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     """``doc_id`` and ``log_weight`` for each row of ``docs``; a text without
     n-grams weighs 0, as the two models do not differ on it."""
 
+    def weight(text: str | None) -> float:
+        sums, counts = zip(*((ratios[part].sum(), len(part)) for part in ngram_parts(text)))
+        return STRETCH * float(sum(sums) / max(sum(counts), 1))
+
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [hashed_ngrams(text.as_py()) for text in batch.column("text")]
-            weights = [STRETCH * float(ratios[f].mean()) if len(f) else 0.0 for f in found]
+            weights = [weight(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(weights, pa.float64())], ["doc_id", "log_weight"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(weigh, "doc_id long, log_weight double")

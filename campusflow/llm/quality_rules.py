@@ -124,16 +124,18 @@ def _worth(rule: list[Condition], x: pd.DataFrame, bad: np.ndarray) -> float:
     return (int((covered & bad).sum()) - int((covered & ~bad).sum())) / max(1, int(covered.sum()))
 
 
-def learn_rules(x: pd.DataFrame, bad: np.ndarray, seed: int = 1) -> list[list[Condition]]:
-    """Ordered rules that recognise the rows of ``x`` marked ``bad``; none if none are."""
+def learn_rules(x: pd.DataFrame, bad: np.ndarray, seed: int = 1, max_rules: int = MAX_RULES,
+                max_conditions: int = MAX_CONDITIONS) -> list[list[Condition]]:
+    """Ordered rules that recognise the rows of ``x`` marked ``bad``; none if none are. They stay
+    readable by number (``max_rules``) and length (``max_conditions`` each)."""
     rules: list[list[Condition]] = []
     random = np.random.default_rng(seed)
-    while bad.any() and len(rules) < MAX_RULES:
+    while bad.any() and len(rules) < max_rules:
         growing = random.random(len(x)) < 2 / 3
         grow, grow_bad = x[growing], bad[growing]
         prune, prune_bad = x[~growing], bad[~growing]
         rule: list[Condition] = []
-        while len(rule) < MAX_CONDITIONS and grow_bad.any() and not grow_bad.all():
+        while len(rule) < max_conditions and grow_bad.any() and not grow_bad.all():
             _, condition = _best_condition(grow, grow_bad)
             if condition is None:
                 break
@@ -168,15 +170,17 @@ def rule_number(rules: list[list[Condition]]) -> Column:
     return number.otherwise(0)
 
 
-def judge(statistics: DataFrame, labels: DataFrame, label: str = "quality", size: int = LABELLED_DOCUMENTS) -> DataFrame:
+def judge(statistics: DataFrame, labels: DataFrame, label: str = "quality", size: int = LABELLED_DOCUMENTS,
+          max_rules: int = MAX_RULES, max_conditions: int = MAX_CONDITIONS) -> DataFrame:
     """``statistics`` with ``base_failed``, the ``rule`` that rejects the document (0: none) and
     ``kept``. Rules are learned from up to ``size`` labelled documents (1 good, 0 bad) that pass
-    the base limits; without bad ones among them, only those limits decide."""
+    the base limits; without bad ones among them, only those limits decide. There are at most
+    ``max_rules`` rules of ``max_conditions`` conditions each."""
     sample = stored(labelled_sample(labels, label, size).dropDuplicates(["doc_id"]), "quality-labels")
     known = statistics.where(~base_failed()).join(F.broadcast(sample), "doc_id").select(
         "label", *[_measure(m).alias(m) for m in MEASURES]).toPandas()
     known = known.sort_values(list(known.columns), ignore_index=True)
-    rules = learn_rules(known[list(MEASURES)], (known["label"] == 0).to_numpy())
+    rules = learn_rules(known[list(MEASURES)], (known["label"] == 0).to_numpy(), max_rules=max_rules, max_conditions=max_conditions)
     return statistics.withColumn("base_failed", base_failed()).withColumn("rule", rule_number(rules)).withColumn(
         "kept", ~F.col("base_failed") & (F.col("rule") == 0))
 
@@ -184,4 +188,6 @@ def judge(statistics: DataFrame, labels: DataFrame, label: str = "quality", size
 def judged_documents(spark, folder: str) -> DataFrame:
     """Statistics and verdict for every row of the table ``documents`` in ``folder``."""
     statistics = stored(document_statistics(load(spark, folder, "documents")), "document-statistics")
-    return judge(statistics, load(spark, folder, "labels"))
+    judged = judge(statistics, load(spark, folder, "labels"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])

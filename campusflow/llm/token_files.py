@@ -134,6 +134,10 @@ def read_token_files(spark, path: str) -> DataFrame:
     return files.mapInArrow(documents, "file string, position long, doc_id long, ids binary")
 
 
+#: A file's number within the write and within its task, at the ends of the random id between them.
+FILE_ORDER = (r"part-(\d+)-[^/]*$", r"-c(\d+)[^-/]*$")
+
+
 def token_file_index(spark, path: str) -> DataFrame:
     """Where each document lies in the whole stream of ids: ``doc_id``, ``start`` (ids of all
     documents before it), ``n_tokens``, ``ids_crc32``, ``file`` and ``position``."""
@@ -141,7 +145,7 @@ def token_file_index(spark, path: str) -> DataFrame:
         "file", "position", "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32")), "token-file-index")
     in_file = Window.partitionBy("file").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    numbers = [F.regexp_extract("file", pattern, 1).cast("long") for pattern in (r"part-(\d+)", r"-c(\d+)")]
+    numbers = [F.regexp_extract("file", pattern, 1).cast("long") for pattern in FILE_ORDER]
     earlier = Window.orderBy(*numbers).rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     files = read.groupBy("file").agg(F.sum("n_tokens").alias("_ids")).select(
         "file", F.coalesce(F.sum("_ids").over(earlier), F.lit(0)).alias("_before"))

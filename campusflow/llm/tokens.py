@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 END_OF_DOCUMENT = 0
-#: Words that a worker remembers before it starts afresh.
+#: Words that a worker remembers before it starts afresh, in some 600 bytes each.
 REMEMBERED_WORDS = 1_000_000
 #: Characters of text that are looked up at once, unless one text is longer.
 CHARACTERS_AT_ONCE = 4_000_000
@@ -155,10 +155,10 @@ def _with_room(values: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate([values, np.empty(2 * size - len(values), values.dtype)])
 
 
-@lru_cache(maxsize=2)
-def text_encoder(tokenizer_file: str) -> TextEncoder:
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str, remembered: int = REMEMBERED_WORDS) -> TextEncoder:
     """The encoder of this Python worker, kept between tasks."""
-    return TextEncoder(tokenizer_file)
+    return TextEncoder(tokenizer_file, remembered)
 
 
 def default_tokenizer() -> str:

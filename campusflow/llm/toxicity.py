@@ -34,6 +34,7 @@ ENTRY_LETTERS = range(4, 11)
 MIN_DOCUMENTS = 4
 MIN_TOXIC_SHARE = 0.9
 COVER_TIMES = 3
+#: Lexicon candidates, and exception phrases, taken from the labelled documents at most: the most frequent.
 MAX_CANDIDATES = 50_000
 
 #: Cyrillic and Greek letters that look like Latin ones, and signs used in place of letters.

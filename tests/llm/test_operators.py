@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -98,6 +99,21 @@ def test_token_files_round_trip_and_notice_damage(spark, scratch, tokenizer):
         token_files.TokenFile(bytes(packed)).tokens(0)
 
 
+def test_token_files_of_one_task_keep_their_order():
+    for k in (0, 1, 12):
+        path = f"/data/part-9/x-c3/part-00012-0a1b4c5d-c1f3-c9e7-8a7b-00c1d2e3f4a5-c{k:03d}.bin"
+        assert [int(re.search(pattern, path)[1]) for pattern in token_files.FILE_ORDER] == [12, k]
+
+
+def test_long_texts_weigh_the_same_in_parts(monkeypatch):
+    text = " ".join(words(9, 3000))
+    whole = importance.hashed_ngrams(text)
+    monkeypatch.setattr(importance, "PART_CHARACTERS", 1000)
+    parts = list(importance.ngram_parts(text))
+    assert len(parts) > 10 and 0 <= len(whole) - sum(map(len, parts)) < 20 * len(parts)
+    assert sum(map(len, importance.ngram_parts("x" * 5000))) > 9000
+
+
 def test_packing_places_every_id_once(spark, tokenizer):
     rows = ODD + [(100 + k, " ".join(words(k, 5 + 37 * k)), "s") for k in range(30)]
     pieces = packing.cut_documents(frame(spark, rows), tokenizer, capacity=64).toPandas()
