@@ -11,6 +11,8 @@ parsing: ``3`` and ``"3"`` parse alike, but a uid written as a number must be re
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,10 +56,14 @@ def parse_click_messages(messages: DataFrame) -> DataFrame:
     """
     keep = messages.columns
     fields = ("uid", "click_count", "event_time", "os_type")
-    # Read as the one element of an array, text after the object or a second object is an error.
-    listed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), f"array<struct<{CLICK_EVENT_SCHEMA}>>",
-                         {"allowSingleQuotes": "false"})
-    parsed = messages.withColumn("_a", listed).withColumn("_j", F.when(F.size("_a") == 1, F.get("_a", F.lit(0)))).drop("_a")
+    # The value is read as the first element of an array whose last one holds a mark that no message
+    # knows. Text after the object, a second object or a value that closes the array itself leaves
+    # an array without the mark in second place.
+    mark = uuid.uuid4().hex
+    listed = F.from_json(F.concat(F.lit("["), "value", F.lit(f',{{"_end":"{mark}"}}]')),
+                         f"array<struct<{CLICK_EVENT_SCHEMA}, _end: string>>", {"allowSingleQuotes": "false"})
+    alone = (F.size("_a") == 2) & (F.get("_a", F.lit(1))["_end"] == mark)
+    parsed = messages.withColumn("_a", listed).withColumn("_j", F.when(alone, F.get("_a", F.lit(0)))).drop("_a")
     typed = parsed.select(*keep, *[F.col(f"_j.{f}").alias(f"_v_{f}") for f in fields],
                           *[F.schema_of_variant(F.col(f"_j.{f}")).alias(f"_t_{f}") for f in fields])
     values = typed.select(
