@@ -1,11 +1,11 @@
 """A keyed table on plain files that holds current values only.
 
 A store is a base table and a few tables of newer rows, each in a folder of a fixed set. One small
-manifest names the folders that count, and the runs merged so far. A write goes to folders that the
-manifest does not name, and becomes visible with the next manifest. A run that fails midway
-therefore leaves the previous contents readable, and one that is repeated is recognised and
-changes nothing. The next write but one overwrites folders that no longer count, so the store's
-size follows the number of keys and not of runs, and readers have one whole run to finish.
+manifest names the folders that count, and the runs that a writer wants to remember. A write goes to
+folders that the manifest does not name, and becomes visible with the next manifest, so a run that
+fails midway leaves the previous contents readable. Folders that no longer count are overwritten
+later, so the store's size follows the number of keys and not of runs, and readers have the time of
+one more run to finish.
 
 A store has one writer at a time.
 """
@@ -76,30 +76,28 @@ class KeyedStore:
         return latest.select(*[F.col(c) if c in self.keys else F.col(f"_v.{c}").alias(c) for c in columns])
 
     def replace(self, rows: DataFrame, runs: Sequence[str] = ()) -> None:
-        """Make ``rows``, which may be computed from :meth:`current`, the whole contents."""
+        """Make ``rows``, which may be computed from :meth:`current`, the whole contents, and remember
+        ``runs`` in the manifest."""
         now = self.manifest()
         base = 1 - (now.base or 0)
         rows.select(*self._columns()).write.mode("overwrite").parquet(f"{self.path}/base-{base}")
         self._publish(Manifest(now.version + 1, base, [], list(runs)))
 
-    def upsert(self, rows: DataFrame, run: str) -> bool:
-        """Put ``rows`` (one per key, whole new values) in place of those with the same keys. Returns
-        false, and does nothing, if ``run`` was the last run merged."""
+    def upsert(self, rows: DataFrame) -> None:
+        """Put ``rows`` (one per key, whole new values) in place of those with the same keys. Doing so
+        again changes nothing."""
         now = self.manifest()
-        if now.runs == [run]:
-            return False
         if now.base is None:
-            self.replace(rows, [run])
-            return True
+            self.replace(rows, now.runs)
+            return
         # Folders of the other base are free until that base is in use.
         number = now.base * (self.max_newer + 1) + len(now.newer)
         rows.select(*self._columns()).write.mode("overwrite").parquet(f"{self.path}/newer-{number}")
-        whole = Manifest(now.version + 1, now.base, [*now.newer, number], [run])
+        whole = Manifest(now.version + 1, now.base, [*now.newer, number], now.runs)
         if len(whole.newer) <= self.max_newer:
             self._publish(whole)
         else:
-            self.replace(self._rows(whole), [run])
-        return True
+            self.replace(self._rows(whole), now.runs)
 
     def _columns(self) -> list[str]:
         return self.spark.createDataFrame([], self.schema).columns

@@ -1,56 +1,21 @@
-"""A keyed store of absolute totals on plain files, safe under replayed batches.
+"""Writes of micro-batches that may be replayed.
 
-Each micro-batch writes the new absolute totals of the keys it changed into its own
-``batch_id=N`` folder, replacing that folder if the batch runs again after a failure. The
-current value of a key is the row of its largest batch id. A replay therefore rewrites the same
-rows and changes nothing, and the stream's checkpoint commits a batch only after its folder is
-written. :func:`compact` folds the history into one snapshot when it grows long.
+A batch's rows go to a ``batch_id=N`` folder, which a replay replaces, or as absolute values to an
+external key-value store. Keyed tables on files are in :mod:`campusflow.sinks.keyed_store`.
 """
 
 from __future__ import annotations
 
-from typing import Sequence
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def upsert_batch(updates: DataFrame, batch_id: int, store_dir: str) -> None:
-    """Write one batch's absolute values; rerunning the batch replaces exactly its own folder."""
+    """Write one batch's rows; rerunning the batch replaces exactly its own folder."""
     (updates.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(store_dir))
 
 
-def current(spark: SparkSession, store_dir: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The latest value of every key (one row per key), or no rows for an empty store."""
-    try:
-        history = spark.read.parquet(store_dir)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-    keys = list(keys)
-    values = [c for c in history.columns if c not in keys and c != "batch_id"]
-    latest = history.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def with_baseline(totals: DataFrame, baseline: DataFrame | None, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Add an optional table of earlier totals (from before the stream's checkpoint began)."""
-    if baseline is None:
-        return totals
-    keys = list(keys)
-    both = totals.join(baseline.select(*keys, *[F.col(m).alias(f"_base_{m}") for m in measures]), keys, "full")
-    return both.select(*keys, *[(F.coalesce(F.col(m), F.lit(0)) + F.coalesce(F.col(f"_base_{m}"), F.lit(0)))
-                                .cast("bigint").alias(m) for m in measures])
-
-
-def compact(spark: SparkSession, store_dir: str, keys: Sequence[str], schema: str, batch_id: int, out_dir: str) -> None:
-    """Write the current values as a single ``batch_id`` snapshot into a new store folder."""
-    upsert_batch(current(spark, store_dir, keys, schema), batch_id, out_dir)
-
-
 def upsert_to_client(batch: DataFrame, client_factory, key: str, values, batch_size: int = 500) -> None:
     """Write absolute values to an external key-value store, one connection per partition.
 

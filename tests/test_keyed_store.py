@@ -29,8 +29,8 @@ def test_store_holds_current_values_and_stays_small(spark, scratch, max_newer):
     assert store.current().count() == 0
     for k in range(12):
         batch = {f"u{j}": 100 * k + j for j in range(k % 3, 8, 2)}
-        assert store.upsert(spark.createDataFrame(list(batch.items()), SCHEMA), str(k))
-        assert not store.upsert(spark.createDataFrame([("u0", -1)], SCHEMA), str(k))  # a repeated batch
+        for _ in range(1 + k % 2):  # some batches are repeated
+            store.upsert(spark.createDataFrame(list(batch.items()), SCHEMA))
         expected |= batch
         assert rows(store.current()) == sorted(expected.items())
     assert stored_rows(scratch) <= (2 + 2 * (max_newer + 1)) * 8
@@ -39,20 +39,20 @@ def test_store_holds_current_values_and_stays_small(spark, scratch, max_newer):
 def test_a_failed_write_leaves_the_store_readable(spark, scratch):
     store = KeyedStore(spark, f"{scratch}/s", ["uid"], SCHEMA, 1)
     for k in range(3):
-        store.upsert(spark.createDataFrame([("a", k), (f"b{k}", k)], SCHEMA), str(k))
+        store.upsert(spark.createDataFrame([("a", k), (f"b{k}", k)], SCHEMA))
     before = rows(store.current())
     failing = spark.createDataFrame([("a", 9), ("c", 0)], SCHEMA).select("uid", F.when(F.col("n") > 0, F.col("n")).otherwise(
         F.raise_error(F.lit("lost"))).cast("long").alias("n"))
-    for write in (lambda: store.upsert(failing, "9"), lambda: store.replace(failing, ["9"])):
+    for write in (lambda: store.upsert(failing), lambda: store.replace(failing, ["9"])):
         with pytest.raises(Exception, match="lost"):
             write()
         assert rows(store.current()) == before
     # A whole write that was never published does not count either.
     store._publish, publish = lambda new: None, store._publish
-    store.upsert(spark.createDataFrame([("a", 7)], SCHEMA), "9")
+    store.upsert(spark.createDataFrame([("a", 7)], SCHEMA))
     assert rows(store.current()) == before
     store._publish = publish
-    store.upsert(spark.createDataFrame([("a", 7)], SCHEMA), "9")
+    store.upsert(spark.createDataFrame([("a", 7)], SCHEMA))
     assert dict(rows(store.current()))["a"] == 7
 
 

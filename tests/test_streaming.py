@@ -3,12 +3,14 @@ restart, and after a batch is replayed."""
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from campusflow import tables
 from campusflow.plans import clicks, words
 from campusflow.streaming import clicks as click_streams
 from campusflow.streaming import words as word_streams
+from campusflow.streaming.seen import new_offsets
 
 
 def _append_chunks(spark, folder, src, chunks, which):
@@ -111,16 +113,41 @@ def test_window_totals_stream_equals_batch(spark, small_dir, scratch):
     assert _same(got, clicks.click_window_totals(spark, small_dir))
 
 
-def test_store_compaction_keeps_current_values(spark, scratch):
-    from campusflow.streaming import store
-    schema = "uid string, click_count long, row_count long"
-    store.upsert_batch(spark.createDataFrame([("a", 1, 1), ("b", 2, 1)], schema), 0, f"{scratch}/s")
-    store.upsert_batch(spark.createDataFrame([("a", 5, 3)], schema), 1, f"{scratch}/s")
-    store.upsert_batch(spark.createDataFrame([("a", 5, 3)], schema), 1, f"{scratch}/s")  # a replayed batch
-    before = store.current(spark, f"{scratch}/s", ["uid"], schema)
-    store.compact(spark, f"{scratch}/s", ["uid"], schema, 2, f"{scratch}/c")
-    after = store.current(spark, f"{scratch}/c", ["uid"], schema)
-    assert sorted(map(tuple, before.collect())) == sorted(map(tuple, after.collect())) == [("a", 5, 3), ("b", 2, 1)]
+def test_late_events_and_totals_hold_every_event_once(spark, small_dir, scratch):
+    src, root = f"{scratch}/src", f"{scratch}/job"
+    for some in ([3], [1, 0, 1], [2, 3]):
+        _append_chunks(spark, small_dir, src, 4, some)
+        got = click_streams.run_window_totals(spark, src, root, max_files_per_trigger=1, bound_ms=600_000)
+    late = spark.read.parquet(f"{root}/late").drop("batch_id")
+    events = clicks.timed_events(clicks.click_messages(tables.load(spark, small_dir, "topic_messages")))
+    ends = F.col("event_ms") - F.pmod("event_ms", F.lit(5000)) + 5000 + 600_000
+    expected_late = events.where(F.unix_micros("ts") >= 1000 * ends).select(*late.columns)
+    assert late.count() > 0 and _same(late, expected_late)
+    assert _same(got, clicks.window_totals(events.join(late, ["partition", "offset"], "left_anti")))
+
+
+def test_earlier_totals_are_in_the_store(spark, small_dir, scratch):
+    src, root = f"{scratch}/src", f"{scratch}/job"
+    _append_chunks(spark, small_dir, src, 4, range(4))
+    expected = _batch_totals(spark, small_dir)
+    some = expected.first()["uid"]
+    earlier = spark.createDataFrame([("earlier-user", 5, 2), (some, 100, 10)], click_streams.TOTALS_SCHEMA)
+    for _ in range(2):
+        click_streams.run_running_totals(spark, src, root, max_files_per_trigger=1, baseline=earlier)
+    stored = click_streams.totals_store(spark, f"{root}/store").current()
+    both = expected.unionByName(earlier).groupBy("uid").agg(F.sum("click_count").alias("click_count"), F.sum("row_count").alias("row_count"))
+    assert _same(stored, both)
+
+
+def test_memory_of_seen_offsets_shrinks_to_one_stretch():
+    rng = np.random.default_rng(1)
+    offsets, seen, first = rng.permutation(np.repeat(np.arange(100, 1100), 2)), np.zeros((0, 2), np.int64), []
+    for part in np.array_split(offsets, 50):
+        new, seen = new_offsets(seen, part)
+        first += part[new].tolist()
+        assert (seen[1:, 0] > seen[:-1, 1]).all() and (seen[:, 1] - seen[:, 0]).sum() == len(first)
+    assert sorted(first) == list(range(100, 1100)) and seen.tolist() == [[100, 1100]]
+    assert new_offsets(seen, np.zeros(0, np.int64))[1].tolist() == [[100, 1100]]
 
 
 def test_kafka_sources_report_a_missing_connector(spark):
