@@ -81,3 +81,28 @@ def csv_field(c, null_text: str = "null") -> Column:
 def csv_line(cols, sep: str = ",", null_text: str = "null") -> Column:
     """Join rendered values into one delimited line; nulls keep their place as ``null_text``."""
     return F.concat_ws(sep, *[csv_field(c, null_text) for c in cols])
+
+
+#: Characters that would end or quote a field, and the letter that stands for each after a backslash.
+#: The backslash itself comes first when escaping and last when reading, so codes never mix.
+_ESCAPES = (("\\", "s"), ("\n", "n"), ("\r", "r"), ('"', "q"), ("\0", "0"))
+
+
+def reversible_field(c, sep: str = ",") -> Column:
+    """A text as one field of an unquoted line, from which :func:`original_text` gets it back.
+
+    Null becomes an empty field and every text starts with ``=``, so null, empty text and the word
+    ``null`` stay apart, and spaces at either end are kept (the field ends with ``=`` too).
+    """
+    c = _col(c)
+    for character, code in (*_ESCAPES, (sep, "c")):
+        c = F.replace(c, F.lit(character), F.lit("\\" + code))
+    return F.coalesce(F.concat(F.lit("="), c, F.lit("=")), F.lit(""))
+
+
+def original_text(field, sep: str = ",") -> Column:
+    """The text that :func:`reversible_field` wrote; null for a null or empty field."""
+    c = F.when(F.length(_col(field)) > 1, F.substring(_col(field), F.lit(2), F.length(_col(field)) - 2))
+    for character, code in reversed((*_ESCAPES, (sep, "c"))):
+        c = F.replace(c, F.lit("\\" + code), F.lit(character))
+    return c

@@ -2,8 +2,8 @@
 
 No join here forces a broadcast on a side whose size is unknown. Spark's adaptive execution
 measures each shuffle stage at run time and switches a join to a broadcast when one side turns
-out small, or splits skewed partitions when a key is hot. :func:`bounded_broadcast` is for the
-cases where a caller wants to decide before the plan runs: it measures the side first.
+out small, or splits skewed partitions when a key is hot. :func:`join_short_table` is for joins whose
+few keys would rest on few tasks: it measures the short side first.
 """
 
 from __future__ import annotations
@@ -13,7 +13,11 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
+
 _MARK = "__partner_present"
+#: Stored (compressed) size up to which a table is broadcast; in memory it takes several times as much.
+BROADCAST_BYTES = 32 << 20
 
 
 def flagged_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, flag: str = "matched") -> DataFrame:
@@ -56,8 +60,24 @@ def one_match_lookup(
     return flagged_join(left, one_row_per_key(right, on, priority), on, "left", flag)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, count it, and mark it for broadcast
-    only when it has at most ``max_rows`` rows; otherwise return it for a shuffle join."""
-    stored = df.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+def stored_bytes(stored: DataFrame) -> int:
+    """Size of the files behind a table read from files."""
+    files = stored.select("_metadata.file_path", "_metadata.file_size").distinct()
+    return files.agg(F.sum("file_size")).first()[0] or 0
+
+
+def join_short_table(left: DataFrame, short: DataFrame, on: Sequence[str], spread_by: str,
+                     max_bytes: int = BROADCAST_BYTES, spread: int = 64) -> DataFrame:
+    """Inner join of a long table, in which few keys may hold most rows, with a ``short`` one.
+
+    ``short`` is stored and its size measured. Up to ``max_bytes`` it is broadcast. Beyond that both
+    sides are shuffled, with the rows of each key in ``left`` spread over ``spread`` parts by a hash of
+    column ``spread_by`` and each row of ``short`` sent to all of them, so no key rests on one task.
+    """
+    path = new_work_dir(short.sparkSession, "short-table")
+    short.write.parquet(path)
+    stored = short.sparkSession.read.schema(short.schema).parquet(path)
+    if stored_bytes(stored) <= max_bytes:
+        return left.join(F.broadcast(stored), list(on))
+    parts = stored.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    return left.withColumn("_part", F.pmod(F.hash(spread_by), F.lit(spread))).join(parts, [*on, "_part"]).drop("_part")

@@ -48,3 +48,22 @@ DERIVED_COLUMNS_SQL = "SELECT date, month, date + 1 AS date1, date + month AS da
 PIPE_EXPORT_SQL = """
 SELECT concat_ws('|', date, year, month, day, week, quarter) AS line FROM dim_date
 """
+
+WHOLE_CALENDAR_SQL = r"""
+WITH fields AS (
+  SELECT list_transform(string_split(value, ','), lambda x: trim(x, ' ')) AS f FROM date_text
+), text_days AS (
+  SELECT DISTINCT CAST(try_strptime(f[1], '%Y%m%d') AS DATE) AS known FROM fields
+  WHERE len(f) = 6 AND len(list_filter(f, lambda x: NOT regexp_full_match(x, '[0-9]+'))) = 0 AND length(f[1]) = 8
+), table_days AS (
+  SELECT DISTINCT CAST(try_strptime(CAST(date AS VARCHAR), '%Y%m%d') AS DATE) AS known FROM dim_date WHERE length(CAST(date AS VARCHAR)) = 8
+), span AS (
+  SELECT min(known) AS a, max(known) AS b FROM (SELECT * FROM text_days UNION ALL SELECT * FROM table_days)
+), days AS (
+  SELECT CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS d FROM span
+)
+SELECT CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+       CAST(day(d) AS INTEGER) AS day, CAST(ceil(day(d) / 7) AS INTEGER) AS week, CAST(quarter(d) AS INTEGER) AS quarter,
+       CASE WHEN d IN (SELECT known FROM table_days) THEN 'table' WHEN d IN (SELECT known FROM text_days) THEN 'text' ELSE 'filled' END AS source
+FROM days
+"""

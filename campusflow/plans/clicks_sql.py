@@ -117,3 +117,37 @@ CLICK_REJECT_SUMMARY_SQL = CLICK_EVENTS_CTE + """
 )
 SELECT day, reason, count(*) AS messages FROM reasons WHERE reason IS NOT NULL GROUP BY day, reason
 """
+
+USER_STORE_SQL = CLICK_EVENTS_CTE + """
+SELECT uid, CAST(sum(click_count) AS BIGINT) AS click_count, count(*) AS row_count,
+       min(CAST(timezone('UTC', ts) AS DATE)) AS first_day, max(CAST(timezone('UTC', ts) AS DATE)) AS last_day
+FROM valid GROUP BY uid
+"""
+
+BOUNDED_WINDOW_TOTALS_SQL = CLICK_EVENTS_CTE + """
+, windows AS (
+  SELECT uid, click_count, ts, timezone('UTC', time_bucket(INTERVAL 5 SECOND, event_utc)) AS window_start FROM timed
+)
+SELECT uid, window_start, window_start + INTERVAL 5 SECOND AS window_end, CAST(sum(click_count) AS BIGINT) AS clicks, count(*) AS events
+FROM windows WHERE ts < window_start + INTERVAL 605 SECOND GROUP BY uid, window_start
+"""
+
+SESSIONS_SQL = CLICK_EVENTS_CTE + """
+, marked AS (
+  SELECT uid, event_time, event_ms, partition, "offset", click_count,
+         CASE WHEN event_ms - lag(event_ms) OVER w <= 1800000 THEN 0 ELSE 1 END AS begins
+  FROM timed WINDOW w AS (PARTITION BY uid ORDER BY event_ms, partition, "offset")
+), numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY uid ORDER BY event_ms, partition, "offset") AS session FROM marked
+)
+SELECT uid, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events, CAST(sum(click_count) AS BIGINT) AS clicks
+FROM numbered GROUP BY uid, session
+"""
+
+WEEKLY_RETENTION_SQL = CLICK_EVENTS_CTE + """
+, active AS (SELECT DISTINCT uid, CAST(date_trunc('week', day) AS DATE) AS week FROM timed
+), cohorts AS (SELECT uid, min(week) AS cohort_week FROM active GROUP BY uid
+), sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, week, cohort_users, count(*) AS users, count(*) / cohort_users AS retention
+FROM active JOIN cohorts USING (uid) JOIN sizes USING (cohort_week) GROUP BY cohort_week, week, cohort_users
+"""

@@ -69,3 +69,15 @@ SELECT group_id, topic, partition, committed_at, "offset", end_offset,
        CASE WHEN end_offset IS NOT NULL THEN greatest(end_offset - "offset", 0) END AS lag
 FROM e
 """
+
+DAILY_ARCHIVE_SQL = """
+WITH delivered AS (
+  SELECT topic, partition, "offset", CAST(timezone('UTC', ts) AS DATE) AS day, any_value(value) AS value, count(*) AS n
+  FROM topic_messages GROUP BY 1, 2, 3, 4
+), ordered AS (
+  SELECT *, "offset" - lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") - 1 AS skipped FROM delivered
+)
+SELECT topic, partition, day, min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS messages,
+       CAST(sum(n - 1) AS BIGINT) AS copies, count(*) FILTER (value IS NULL) AS null_values, CAST(coalesce(sum(skipped), 0) AS BIGINT) AS missing
+FROM ordered GROUP BY topic, partition, day
+"""

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.clicks import CLICK_TOPIC, parse_click_messages, rejected_click_messages, valid_click_events
+from ..functions.clicks import CLICK_TOPIC, parse_click_messages, rejected_click_messages
 from ..session import new_work_dir
 from ..sinks.keyed_store import KeyedStore
 from . import store
 from .seen import first_deliveries
-from .sources import distinct_positions, file_message_stream, table_stream_path
+from .sources import file_message_stream, table_stream_path
 
 TOTALS_SCHEMA = "uid string, click_count bigint, row_count bigint"
 #: Batches whose changed users are stored beside the base table before they are folded into it.
@@ -123,9 +123,8 @@ def click_running_totals(spark: SparkSession, folder: str, root: str | None = No
 
 
 def batch_totals(batch: DataFrame) -> DataFrame:
-    """Clicks and events per user within one micro-batch."""
-    parsed = valid_click_events(parse_click_messages(batch))
-    return parsed.groupBy("uid").agg(F.sum("click_count").cast("bigint").alias("clicks"),
+    """Clicks and events per user within one micro-batch of :func:`first_clicks`."""
+    return batch.groupBy("uid").agg(F.sum("click_count").cast("bigint").alias("clicks"),
                                      F.count(F.lit(1)).alias("events"))
 
 
@@ -136,8 +135,7 @@ def start_batch_totals(messages: DataFrame, out_dir: str, checkpoint: str, inter
     def write(batch: DataFrame, batch_id: int) -> None:
         store.upsert_batch(batch_totals(batch), batch_id, out_dir)
 
-    deduped = distinct_positions(messages, CLICK_TOPIC)
-    return (deduped.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    return (first_clicks(messages).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
             .foreachBatch(write).trigger(processingTime=interval).start())
 
 

@@ -47,7 +47,8 @@ def first_deliveries(messages: DataFrame, block_offsets: int = BLOCK_OFFSETS) ->
         seen = np.frombuffer(memory.get[0] if memory.exists else b"", np.int64).reshape(-1, 2)
         for frame in frames:
             new, seen = new_offsets(seen, frame["offset"].to_numpy(np.int64))
-            yield frame.loc[new, columns]
+            if new.any():
+                yield frame.loc[new, columns]
         memory.update((seen.tobytes(),))
 
     return blocked.groupBy("topic", "partition", "_block").applyInPandasWithState(

@@ -47,13 +47,3 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topics: st
         raise
     return loaded.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
                          F.col("value").cast("string").alias("value"))
-
-
-def distinct_positions(messages: DataFrame, topic: str) -> DataFrame:
-    """Messages of ``topic``, each log position once.
-
-    The stream remembers every position it has seen, which is exact whatever the delay of a
-    redelivered copy or the order in which messages arrive. That state grows with the log; the
-    session's RocksDB state store keeps it on disk.
-    """
-    return messages.where(F.col("topic") == topic).dropDuplicates(["topic", "partition", "offset"])

@@ -3,8 +3,8 @@ tables, on the small scale and on the table copy with nulls, repeated rows and r
 
 import pytest
 
-from campusflow.plans import (calendar, calendar_sql, categories, categories_sql, clicks, clicks_sql,
-                              course_catalog, course_catalog_sql, courses, courses_sql, landing, landing_sql,
+from campusflow.plans import (calendar, calendar_build, calendar_sql, categories, categories_sql, click_store, click_users, clicks, clicks_sql,
+                              course_catalog, course_catalog_sql, courses, courses_sql, landing, landing_sql, message_archive,
                               offsets, offsets_sql, words, words_sql)
 from campusflow.streaming import clicks as click_streams
 from campusflow.streaming import words as word_streams
@@ -75,6 +75,12 @@ JOBS = [
     (click_streams.click_running_totals, clicks_sql.RUNNING_TOTALS_SQL),
     (word_streams.stream_word_count, words_sql.WORD_COUNT_SQL),
     (click_streams.click_stream_window_totals, clicks_sql.CLICK_WINDOW_TOTALS_SQL),
+    (click_store.click_store_daily_merge, clicks_sql.USER_STORE_SQL),
+    (click_streams.click_window_totals_bounded, clicks_sql.BOUNDED_WINDOW_TOTALS_SQL),
+    (click_users.click_sessions, clicks_sql.SESSIONS_SQL),
+    (click_users.user_weekly_retention, clicks_sql.WEEKLY_RETENTION_SQL),
+    (message_archive.topic_daily_archive, offsets_sql.DAILY_ARCHIVE_SQL),
+    (calendar_build.calendar_build, calendar_sql.WHOLE_CALENDAR_SQL),
 ]
 
 

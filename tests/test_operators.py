@@ -3,9 +3,11 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from campusflow.operators.joins import bounded_broadcast, flagged_join, one_match_lookup
+from campusflow import tables
+from campusflow.operators.joins import flagged_join, one_match_lookup
 from campusflow.operators.prefix import exclusive_running_sum
 from campusflow.operators.windows import first_per_group, first_per_group_window
+from campusflow.plans import offsets
 
 
 def test_running_sum_with_a_hot_group(spark):
@@ -30,12 +32,14 @@ def test_flagged_joins_and_lookup(spark):
     assert looked.where(F.col("k") == "a").first().y == 11
 
 
-def test_bounded_broadcast_decides_by_rows(spark):
-    small = spark.range(10)
-    plan = spark.range(1000).join(bounded_broadcast(small, 100), "id")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    big = bounded_broadcast(spark.range(1000), 100)
-    assert "ResolvedHint" not in big._jdf.queryExecution().analyzed().toString()
+def test_short_table_is_broadcast_or_spread_by_its_size(spark, small_dir):
+    messages = tables.load(spark, small_dir, "topic_messages")
+    saved = offsets.saved_offsets(tables.load(spark, small_dir, "consumer_offsets"))
+    by_broadcast, by_shuffle = (offsets.backlog_messages(messages, saved, size) for size in (1 << 20, 0))
+    assert by_broadcast.count() > 0
+    assert by_broadcast.exceptAll(by_shuffle).count() == by_shuffle.exceptAll(by_broadcast).count() == 0
+    plans = [df._jdf.queryExecution().analyzed().toString() for df in (by_broadcast, by_shuffle)]
+    assert ["strategy=broadcast" in p for p in plans] == [True, False]
 
 
 def test_first_per_group_forms_agree(spark):
