@@ -1,14 +1,18 @@
-"""Repeated passages, found word by word.
+"""Repeated passages, found by winnowing.
 
 A passage is a run of ``min_words`` or more consecutive words that also stands earlier, in another
 document or the same one. It may begin and end inside a line; white space, line ends included,
-only separates words. Every run of exactly ``min_words`` words is hashed and compared with all
-others, so each passage is found in its full length, whatever stands around it. The first
-occurrence of a run, in order of document id and place, stays; the words of later ones are deleted.
+only separates words. The first occurrence of a run, in order of document id and place, stays; the
+words of later ones are deleted.
 
-There is a run for almost every word, too many for a table row each. Tasks therefore hash a slice
-of documents at once and send packed arrays: first to the partition that compares the runs with
-such hashes, then the places of repeats back to the partition that puts the slice together.
+Short stretches of words are hashed, and of all that begin within a run of ``min_words`` words, the
+one with the smallest hash is its fingerprint. Equal runs have equal fingerprints, so comparing these
+finds every repeat, though there is only one for every three or four words. Where a fingerprint occurs twice, the
+match is extended to both sides, word by word, to all runs that have this fingerprint.
+
+Tasks take a slice of documents at once and send packed arrays: first to the partition that compares
+such fingerprints, then the places of repeats back to the partition that puts the slice together.
+Repeats inside a slice are settled there, so a passage that many documents share is sent once a slice.
 """
 
 import re
@@ -36,6 +40,7 @@ _LETTERS = np.random.Generator(np.random.PCG64(1)).integers(1, 1 << 63, 256, np.
 _LETTERS[list(_SPACES)] = 0
 
 #: A run: its hash, the document's id (for one without, the text's hash), the document's number in its slice and the first word's in the document.
+#: Fingerprints add what :func:`_fingerprint_type` says.
 _RUN = np.dtype([("run", "<u8"), ("id", "<i8"), ("unnamed", "u1"), ("doc", "<u4"), ("at", "<u4")])
 #: Words to delete: the document's number in its slice, the first word's in the document, and how many.
 _REPEAT = np.dtype([("doc", "<u4"), ("at", "<u4"), ("length", "<u4")])
@@ -75,44 +80,118 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes ^ (hashes >> np.uint64(32)), counts
 
 
-def _runs(ids: list, keys: list, texts: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of ``min_words`` words of a slice, and its documents."""
+def _sizes(min_words: int) -> tuple[int, int]:
+    """Words in a fingerprinted stretch, and how many other words a run has."""
+    return min_words - min_words // 2, min_words // 2
+
+
+def _fingerprint_type(min_words: int) -> np.dtype:
+    """A fingerprint is placed like a run. The runs that have it begin ``least`` to ``most`` words before
+    it; ``around`` has hashes of the words on its left and right that these runs hold."""
+    return np.dtype([*((n, _RUN[n]) for n in _RUN.names), ("least", "u1"), ("most", "u1"), ("around", "<u4", (2 * _sizes(min_words)[1],))])
+
+
+def fingerprints(ids: list, keys: list, texts: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of all runs of ``min_words`` words of a slice, and its documents."""
     parts = _split(np.arange(len(texts)), np.cumsum([len(t) for t in texts]) // HASHED_BYTES)
     hashes, counts = map(np.concatenate, zip(*(word_hashes([texts[k] for k in part]) for _, part in parts)))
     documents = np.zeros(len(texts), _DOCUMENT)
     documents["unnamed"] = [i is None for i in ids]
     documents["id"] = [key if i is None else i for i, key in zip(ids, keys)]
     documents["text_key"], documents["words"] = keys, counts
-    begins = np.cumsum(counts) - counts
-    n = max(len(hashes) - min_words + 1, 0)
-    doc = np.repeat(np.arange(len(texts)), counts)
+    size, others = _sizes(min_words)
+    n = len(hashes) - min_words + 1
+    if n <= 0:
+        return np.zeros(0, _fingerprint_type(min_words)), documents
+    stretches = np.zeros(len(hashes) - size + 1, np.uint64)
+    for k in range(size):
+        stretches = stretches * np.uint64(_FACTOR) + hashes[k:k + len(stretches)]
+    stretches = (stretches ^ (stretches >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+    stretches ^= stretches >> np.uint64(32)
+    # For each run the smallest stretch in it, the first among equals.
+    smallest, offset = stretches[:n].copy(), np.zeros(n, np.uint8)
+    for k in range(1, others + 1):
+        offset[stretches[k:k + n] < smallest] = k
+        np.minimum(smallest, stretches[k:k + n], out=smallest)
+    doc = np.repeat(np.arange(len(texts), dtype=np.uint32), counts)
     starts = np.flatnonzero(doc[:n] == doc[len(doc) - n:])
-    total = np.zeros(n, np.uint64)
-    for k in range(min_words):
-        total = total * np.uint64(_FACTOR) + hashes[k:k + n]
-    runs = np.zeros(len(starts), _RUN)
-    runs["run"], runs["doc"] = (total ^ (total >> np.uint64(31)))[starts], doc[starts]
-    runs["id"], runs["unnamed"] = documents["id"][runs["doc"]], documents["unnamed"][runs["doc"]]
-    runs["at"] = starts - begins[runs["doc"]]
-    return runs, documents
-
-
-def later_repeats(runs: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    places = starts + offset[starts]
+    first = np.flatnonzero(np.diff(places, prepend=-1))
+    last = np.append(first[1:], len(places)) - 1
+    at = places[first]
+    found = np.zeros(len(at), _fingerprint_type(min_words))
+    found["run"], found["doc"] = stretches[at], doc[at]
+    found["id"], found["unnamed"] = documents["id"][found["doc"]], documents["unnamed"][found["doc"]]
+    found["at"] = at - (np.cumsum(counts) - counts)[found["doc"]]
+    found["most"], found["least"] = at - starts[first], at - starts[last]
+    short = np.zeros(len(hashes) + 2 * others, np.uint32)
+    short[others:len(hashes) + others] = hashes >> np.uint64(32)
+    for k in range(others):
+        found["around"][:, k], found["around"][:, others + k] = short[at + k], short[at + others + size + k]
+    return found, documents
+
+
+def repeated(found: np.ndarray) -> np.ndarray:
+    """Numbers of the fingerprints that occur more than once."""
+    order = np.argsort(found["run"])
+    same = found["run"][order[1:]] == found["run"][order[:-1]]
+    return order[np.concatenate([same, [False]]) | np.concatenate([[False], same])] if len(order) else order
+
+
+def runs_around(found: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All runs that have one of these fingerprints, their words beside it, and the fingerprint's number."""
+    others, parts = _sizes(min_words)[1], []
+    for k in range(others + 1):
+        chosen = np.flatnonzero((found["least"] <= k) & (found["most"] >= k))
+        words = found["around"][chosen, others - k:2 * others - k]
+        runs = np.zeros(len(chosen), _RUN)
+        for name in ("id", "unnamed", "doc"):
+            runs[name] = found[name][chosen]
+        runs["at"] = found["at"][chosen] - k
+        total = found["run"][chosen] + np.uint64(k)
+        for column in words.T:
+            total = total * np.uint64(_FACTOR) + column
+        runs["run"] = total ^ (total >> np.uint64(31))
+        parts.append((runs, words, chosen))
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def later_repeats(runs: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Which of ``runs`` also stand earlier, and how many words at the end of each to delete: all,
     unless it overlaps the first occurrence."""
-    order = np.argsort(runs["run"])
-    same = runs["run"][order[1:]] == runs["run"][order[:-1]]
-    order = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])] if len(order) else order
+    order = repeated(runs)
     found = runs[order]
     by_place = np.lexsort((found["at"], found["id"], found["unnamed"], found["run"]))
     order, found = order[by_place], found[by_place]
     begins = np.flatnonzero(np.diff(found["run"], prepend=~found["run"][:1]))
-    first = found[np.repeat(begins, np.diff(begins, append=len(found)))]
+    number = np.repeat(begins, np.diff(begins, append=len(found)))
+    first = found[number]
     own = (found["id"] == first["id"]) & (found["unnamed"] == first["unnamed"])
     length = np.where(own, np.minimum(found["at"] - first["at"], min_words), min_words)
+    length[(words[order] != words[order[number]]).any(axis=1)] = 0
     return order[length > 0], length[length > 0]
 
 
+def _repeats(runs: np.ndarray, length: np.ndarray, min_words: int) -> np.ndarray:
+    repeats = np.zeros(len(runs), _REPEAT)
+    repeats["doc"], repeats["at"], repeats["length"] = runs["doc"], runs["at"] + min_words - length, length
+    return repeats
+
+
+def settle_in_slice(found: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Repeats that a slice's own fingerprints prove, and the fingerprints that others must still see.
+
+    A run that repeats one of its slice without overlapping it goes whole, wherever the first
+    occurrence of all may be, and is never that itself.
+    """
+    twice = repeated(found)
+    runs, words, owner = runs_around(found[twice], min_words)
+    later, length = later_repeats(runs, words, min_words)
+    later = np.sort(later[length == min_words])
+    settled = np.bincount(owner[later], minlength=len(twice)) == found["most"][twice].astype(int) - found["least"][twice] + 1
+    return _repeats(runs[later], np.full(len(later), min_words), min_words), np.delete(found, twice[settled])
+
+
 def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))
@@ -150,7 +229,7 @@ def _spans(documents: np.ndarray, repeats: np.ndarray) -> Iterator[tuple[int, li
 def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Documents with words to delete: ``doc_id``, ``text_key`` (hash of the text) and ``spans``,
     the first and last word (from 0) of each stretch of later repeats."""
-    targets = shuffle_partitions(docs)
+    targets, fingerprint_type = shuffle_partitions(docs), _fingerprint_type(min_words)
 
     def home(number: int) -> int:
         return (number * _FACTOR % (1 << 64) >> 32) % targets
@@ -163,28 +242,31 @@ def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             ids, keys = (batch.column(c).to_pylist() for c in ("doc_id", "text_key"))
             texts = [t or b"" for t in batch.column("text").to_pylist()]
             for _, chosen in _split(np.arange(len(texts)), np.cumsum([len(t) for t in texts]) // SLICE_BYTES):
-                runs, documents = _runs(*([column[k] for k in chosen] for column in (ids, keys, texts)), min_words)
-                if len(runs):
-                    to = (runs["run"] >> np.uint64(20)) % np.uint64(targets)
+                found, documents = fingerprints(*([column[k] for k in chosen] for column in (ids, keys, texts)), min_words)
+                if len(found):
+                    repeats, found = settle_in_slice(found, min_words)
+                    to = (found["run"] >> np.uint64(20)) % np.uint64(targets)
                     yield _rows([(home(number), number, _DOCUMENTS, _pack(documents)),
-                                 *((k, number, _RUNS, _pack(some)) for k, some in _split(runs, to))])
+                                 *([(home(number), number, _REPEATS, _pack(repeats))] if len(repeats) else []),
+                                 *((k, number, _RUNS, _pack(some)) for k, some in _split(found, to))])
                 number += 1
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, parts, rows = [], [], []
         for _, number, kind, data in _read(batches):
-            if kind == _DOCUMENTS:
+            if kind != _RUNS:
                 rows.append((home(number), number, kind, data))
             else:
                 numbers.append(number)
-                parts.append(_unpack(data, _RUN))
+                parts.append(_unpack(data, fingerprint_type))
         if parts:
-            origin, runs = np.repeat(np.arange(len(parts)), [len(p) for p in parts]), np.concatenate(parts)
+            origin, found = np.repeat(np.arange(len(parts)), [len(p) for p in parts]), np.concatenate(parts)
             parts.clear()
-            later, length = later_repeats(runs, min_words)
-            repeats = np.zeros(len(later), _REPEAT)
-            repeats["doc"], repeats["at"], repeats["length"] = runs["doc"][later], runs["at"][later] + min_words - length, length
-            rows += [(home(numbers[k]), numbers[k], _REPEATS, _pack(some)) for k, some in _split(repeats, origin[later])]
+            twice = repeated(found)
+            runs, words, owner = runs_around(found[twice], min_words)
+            later, length = later_repeats(runs, words, min_words)
+            repeats = _repeats(runs[later], length, min_words)
+            rows += [(home(numbers[k]), numbers[k], _REPEATS, _pack(some)) for k, some in _split(repeats, origin[twice[owner[later]]])]
         if rows:
             yield _rows(rows)
 

@@ -193,6 +193,27 @@ def test_deleted_words_equal_brute_force(spark):
     assert {r["doc_id"]: r["text"] for r in got} == expected
 
 
+def test_equal_runs_share_a_fingerprint_and_slices_settle_their_own():
+    text = words(5, 400, "abcd")
+    texts = [" ".join(text), "x " + " ".join(text[37:60]) + " y z", " ".join(text[50:60]), " ".join(text[51:60]) + " end"]
+    found, documents = line_dedup.fingerprints([1, 2, 3, None], [0] * 4, [t.encode() for t in texts], 10)
+    assert documents["words"].tolist() == [400, 26, 10, 10]
+    runs = found["most"].astype(int) - found["least"] + 1
+    assert np.bincount(found["doc"], runs).tolist() == [391, 17, 1, 1] and len(found) < 0.4 * runs.sum()
+    of = [set(found["run"][found["doc"] == k].tolist()) for k in range(4)]
+    assert of[2] <= of[1] & of[0]
+    repeats, left = line_dedup.settle_in_slice(found, 10)
+    assert {(r["doc"], r["at"]) for r in repeats} == {(1, k) for k in range(1, 15)} | {(2, 0)}
+    assert set(left["doc"].tolist()) == {0, 1, 3} and (left["doc"] == 0).sum() == (found["doc"] == 0).sum()
+
+
+def test_runs_with_equal_hashes_and_other_words_stay():
+    runs, same, other = np.zeros(3, line_dedup._RUN), [1, 2], [1, 3]
+    runs["id"] = [1, 2, 3]
+    later, length = line_dedup.later_repeats(runs, np.array([same, other, same]), 10)
+    assert later.tolist() == [2] and length.tolist() == [10]
+
+
 def test_importance_keeps_target_text(spark):
     rows = [(k, " ".join(words(k, 80)) if k % 4 else " ".join(w.upper() + "!!" for w in words(k, 80)), "s") for k in range(200)]
     labels = spark.createDataFrame([(k, int(k % 4 > 0)) for k in range(0, 200, 3)], "doc_id long, quality int")
