@@ -7,8 +7,9 @@ words of later ones are deleted.
 
 Short stretches of words are hashed, and of all that begin within a run of ``min_words`` words, the
 one with the smallest hash is its fingerprint. Equal runs have equal fingerprints, so comparing these
-finds every repeat, though there is only one for every three or four words. Where a fingerprint occurs twice, the
-match is extended to both sides, word by word, to all runs that have this fingerprint.
+finds every repeat, though there is only one for every three or four words. Where a fingerprint occurs
+twice, the match is extended to both sides: all runs that have this fingerprint are compared, by a hash of
+all their words besides that of the stretch (96 bits together).
 
 Tasks take a slice of documents at once and send packed arrays: first to the partition that compares
 such fingerprints, then the places of repeats back to the partition that puts the slice together.
@@ -87,8 +88,8 @@ def _sizes(min_words: int) -> tuple[int, int]:
 
 def _fingerprint_type(min_words: int) -> np.dtype:
     """A fingerprint is placed like a run. The runs that have it begin ``least`` to ``most`` words before
-    it; ``around`` has hashes of the words on its left and right that these runs hold."""
-    return np.dtype([*((n, _RUN[n]) for n in _RUN.names), ("least", "u1"), ("most", "u1"), ("around", "<u4", (2 * _sizes(min_words)[1],))])
+    it; ``whole`` has a hash of all words of each, by how far before it begins."""
+    return np.dtype([*((n, _RUN[n]) for n in _RUN.names), ("least", "u1"), ("most", "u1"), ("whole", "<u4", (_sizes(min_words)[1] + 1,))])
 
 
 def fingerprints(ids: list, keys: list, texts: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +107,9 @@ def fingerprints(ids: list, keys: list, texts: list[bytes], min_words: int) -> t
     stretches = np.zeros(len(hashes) - size + 1, np.uint64)
     for k in range(size):
         stretches = stretches * np.uint64(_FACTOR) + hashes[k:k + len(stretches)]
+    # The stretches at both ends of a run hold all its words.
+    whole = stretches[:n] * np.uint64(0x9FB21C651E98DF25) + stretches[others:others + n]
+    whole = ((whole ^ (whole >> np.uint64(32))) * np.uint64(_FACTOR) >> np.uint64(32)).astype(np.uint32)
     stretches = (stretches ^ (stretches >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
     stretches ^= stretches >> np.uint64(32)
     # For each run the smallest stretch in it, the first among equals.
@@ -124,10 +128,9 @@ def fingerprints(ids: list, keys: list, texts: list[bytes], min_words: int) -> t
     found["id"], found["unnamed"] = documents["id"][found["doc"]], documents["unnamed"][found["doc"]]
     found["at"] = at - (np.cumsum(counts) - counts)[found["doc"]]
     found["most"], found["least"] = at - starts[first], at - starts[last]
-    short = np.zeros(len(hashes) + 2 * others, np.uint32)
-    short[others:len(hashes) + others] = hashes >> np.uint64(32)
-    for k in range(others):
-        found["around"][:, k], found["around"][:, others + k] = short[at + k], short[at + others + size + k]
+    for k in range(others + 1):
+        has = np.flatnonzero((found["least"] <= k) & (found["most"] >= k))
+        found["whole"][has, k] = whole[at[has] - k]
     return found, documents
 
 
@@ -139,18 +142,16 @@ def repeated(found: np.ndarray) -> np.ndarray:
 
 
 def runs_around(found: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All runs that have one of these fingerprints, their words beside it, and the fingerprint's number."""
+    """All runs that have one of these fingerprints, a hash of each one's words, and the fingerprint's number."""
     others, parts = _sizes(min_words)[1], []
     for k in range(others + 1):
         chosen = np.flatnonzero((found["least"] <= k) & (found["most"] >= k))
-        words = found["around"][chosen, others - k:2 * others - k]
+        words = found["whole"][chosen, k]
         runs = np.zeros(len(chosen), _RUN)
         for name in ("id", "unnamed", "doc"):
             runs[name] = found[name][chosen]
         runs["at"] = found["at"][chosen] - k
-        total = found["run"][chosen] + np.uint64(k)
-        for column in words.T:
-            total = total * np.uint64(_FACTOR) + column
+        total = (found["run"][chosen] + np.uint64(k)) * np.uint64(_FACTOR) + words
         runs["run"] = total ^ (total >> np.uint64(31))
         parts.append((runs, words, chosen))
     return tuple(map(np.concatenate, zip(*parts)))
@@ -168,7 +169,7 @@ def later_repeats(runs: np.ndarray, words: np.ndarray, min_words: int) -> tuple[
     first = found[number]
     own = (found["id"] == first["id"]) & (found["unnamed"] == first["unnamed"])
     length = np.where(own, np.minimum(found["at"] - first["at"], min_words), min_words)
-    length[(words[order] != words[order[number]]).any(axis=1)] = 0
+    length[words[order] != words[order[number]]] = 0
     return order[length > 0], length[length > 0]
 
 

@@ -208,7 +208,7 @@ def test_equal_runs_share_a_fingerprint_and_slices_settle_their_own():
 
 
 def test_runs_with_equal_hashes_and_other_words_stay():
-    runs, same, other = np.zeros(3, line_dedup._RUN), [1, 2], [1, 3]
+    runs, same, other = np.zeros(3, line_dedup._RUN), 2, 3
     runs["id"] = [1, 2, 3]
     later, length = line_dedup.later_repeats(runs, np.array([same, other, same]), 10)
     assert later.tolist() == [2] and length.tolist() == [10]
