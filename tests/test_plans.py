@@ -74,7 +74,7 @@ def test_expansion_totals_never_expand_days(spark, small_dir):
 def test_backlog_joins_agree_and_skip_read_messages_before_the_shuffle(spark, odd_dir):
     saved = offsets.saved_offsets(tables.load(spark, odd_dir, "consumer_offsets"))
     messages = offsets.load_messages(spark, odd_dir)
-    small, large = (offsets.backlog_messages(messages, saved, broadcast_rows=n) for n in (10**6, 0))
+    small, large = (offsets.backlog_messages(messages, saved, broadcast_bytes=n) for n in (10**6, 0))
     assert small.exceptAll(large).isEmpty() and large.exceptAll(small).isEmpty()
     plan = _plan(small)
     assert plan.index("HashAggregate") < plan.rindex("_earliest")
