@@ -73,3 +73,11 @@ def test_week_rules(spark):
     alt = [r[0] for r in df.select(clicks.week_start("day", "sunday_first")).collect()]
     assert iso[0] == (dt.date(2017, 1, 2), dt.date(2017, 1, 8))
     assert alt == [dt.date(2017, 1, 9), dt.date(2017, 1, 9)]
+
+
+def test_only_one_whole_json_object_is_an_event(spark):
+    good = '{"uid":"a","click_count":1}'
+    bad = [good + "] xyz", good + "]", good + "," + good, good + ',{"_end":"x"}]', "[" + good + "]", good + " x", "", "null", good + "],["]
+    rows = spark.createDataFrame([(v,) for v in [good, f" {good}\n", *bad]], "value string")
+    reasons = [r["reason"] for r in clicks.parse_click_messages(rows).collect()]
+    assert reasons[:2] == [None, None] and None not in reasons[2:]
