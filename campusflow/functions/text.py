@@ -9,6 +9,7 @@ trailing empty pieces, so :func:`split_like_jvm` trims them first.
 from __future__ import annotations
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ def split_like_jvm(c, sep: str) -> Column:
     )
 
 
+def lower_ascii(c) -> Column:
+    """A-Z in lower case and every other character as it is, whatever the locale."""
+    return F.translate(_col(c), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def strip_one_cr(c) -> Column:
     """Drop one carriage return at the end of a line, as left by CRLF line ends."""
     return F.regexp_replace(_col(c), "\\r\\z", "")

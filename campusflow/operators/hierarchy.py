@@ -66,3 +66,20 @@ def flatten_forest(nodes: DataFrame, id_col: str, parent_col: str, sibling_order
     return paths.join(ranks, id_col, "left").select(
         id_col, F.col("path")[0].alias("root_id"), (F.size("path") - 1).cast("int").alias("depth"),
         "path", F.coalesce(F.col("preorder"), F.lit(0)).cast("bigint").alias("preorder"))
+
+
+def smallest_on_cycles(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """``(id)`` of the smallest node on each cycle of ``links`` (``id`` unique, ``parent`` not null).
+
+    Every node knows its ancestor some steps up and the smallest id on the way there; each round
+    doubles the steps. Nodes whose chain ends drop out. Once no smallest id changes any more, each
+    node on a cycle has seen the whole cycle, and the smallest is the one that met itself.
+    """
+    state = links.select("id", F.col("parent").alias("anc"), F.col("parent").alias("low")).checkpoint(eager=True)
+    for _ in range(max_rounds):
+        above = state.select(F.col("id").alias("anc"), F.col("anc").alias("_anc"), F.col("low").alias("_low"))
+        state = state.join(above, "anc").select("id", F.col("_anc").alias("anc"), F.least("low", "_low").alias("low"),
+                                                (F.col("_low") < F.col("low")).alias("changed")).checkpoint(eager=True)
+        if not state.agg(F.max("changed")).first()[0]:
+            return state.where("low = id").select("id")
+    raise RuntimeError("hierarchy deeper than 2**max_rounds levels")

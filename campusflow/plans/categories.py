@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import tables
-from ..operators.hierarchy import flatten_forest
+from ..operators.hierarchy import flatten_forest, smallest_on_cycles
+from ..operators.prefix import exclusive_running_sum
 from ..session import unique_name
 
 
@@ -35,3 +36,28 @@ def category_parent_join(spark: SparkSession, folder: str) -> DataFrame:
         SELECT c.cat_id, c.name, c.parent_id, p.cat_id AS parent_cat_id, p.name AS parent_name
         FROM {child} c JOIN {parent} p ON c.parent_id = p.cat_id
     """)
+
+
+def repair(categories: DataFrame) -> DataFrame:
+    """``categories`` with every one under a root again, and the ``fault`` that was mended.
+
+    A category whose parent does not exist becomes a root (``orphan``), and so does the smallest id
+    of each cycle (``cycle``). Siblings, and all roots together, get positions from 0 without gaps, in
+    order of their present position (nulls last), then id.
+    """
+    ids = categories.select(F.col("cat_id").alias("_id"))
+    known = categories.join(ids, F.col("parent_id") == F.col("_id"), "left").checkpoint(eager=True)
+    links = known.where("_id IS NOT NULL").select(F.col("cat_id").alias("id"), F.col("_id").alias("parent"))
+    cut = smallest_on_cycles(links).select(F.col("id").alias("cat_id"), F.lit("cycle").alias("_cycle"))
+    fault = F.coalesce("_cycle", F.when(F.col("parent_id").isNotNull() & F.col("_id").isNull(), F.lit("orphan")))
+    mended = known.join(cut, "cat_id", "left").select(
+        "cat_id", F.when(F.col("_cycle").isNull(), F.col("_id")).alias("parent_id"), F.col("position").alias("_given"), "name",
+        fault.alias("fault"), F.lit(1).alias("_one"))
+    siblings = mended.withColumn("_family", F.coalesce(F.col("parent_id").cast("string"), F.lit("roots")))
+    order = [F.col("_given").asc_nulls_last(), F.col("cat_id")]
+    return exclusive_running_sum(siblings, "_family", order, "_one", "_place").select(
+        "cat_id", "parent_id", F.col("_place").cast("int").alias("position"), "name", "fault")
+
+
+def category_tree_repair(spark: SparkSession, folder: str) -> DataFrame:
+    return repair(tables.load(spark, folder, "categories"))

@@ -20,3 +20,22 @@ CATEGORY_PARENT_JOIN_SQL = """
 SELECT c.cat_id, c.name, c.parent_id, p.cat_id AS parent_cat_id, p.name AS parent_name
 FROM categories c JOIN categories p ON c.parent_id = p.cat_id
 """
+
+# All pairs of a category and an ancestor; a category on a cycle is an ancestor of itself.
+CATEGORY_TREE_REPAIR_SQL = """
+WITH RECURSIVE linked AS (
+  SELECT c.*, p.cat_id AS known FROM categories c LEFT JOIN categories p ON c.parent_id = p.cat_id
+), above AS (
+  SELECT cat_id, known AS anc FROM linked WHERE known IS NOT NULL
+  UNION
+  SELECT a.cat_id, l.known FROM above a JOIN linked l ON l.cat_id = a.anc WHERE l.known IS NOT NULL
+), cuts AS (
+  SELECT cat_id FROM above GROUP BY cat_id HAVING bool_or(anc = cat_id) AND min(anc) = cat_id
+), mended AS (
+  SELECT l.cat_id, CASE WHEN k.cat_id IS NULL THEN known END AS parent_id, position, name,
+         CASE WHEN k.cat_id IS NOT NULL THEN 'cycle' WHEN l.parent_id IS NOT NULL AND known IS NULL THEN 'orphan' END AS fault
+  FROM linked l LEFT JOIN cuts k ON k.cat_id = l.cat_id
+)
+SELECT cat_id, parent_id, CAST(row_number() OVER (PARTITION BY parent_id ORDER BY position NULLS LAST, cat_id) - 1 AS INTEGER) AS position, name, fault
+FROM mended
+"""

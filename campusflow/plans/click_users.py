@@ -1,6 +1,6 @@
-"""What users do over time: sessions of clicks, and who comes back in later weeks.
+"""What users do over time: sessions of clicks, each user's busiest hour, and who comes back in later weeks.
 
-Both jobs first combine each task's events per user and stretch of time, so a user with a third of
+All jobs first combine each task's events per user and stretch of time, so a user with a third of
 all events sends a few rows per task, and what is ordered per user afterwards is bounded by
 the time covered, not by the number of events.
 """
@@ -49,3 +49,29 @@ def weekly_retention(events: DataFrame) -> DataFrame:
 
 def user_weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
     return weekly_retention(timed_events(click_messages(load_messages(spark, folder))))
+
+
+def bursts(events: DataFrame, span_minutes: int = 60) -> DataFrame:
+    """Each user's number of timed ``events`` and the most that lie within ``span_minutes`` from one of
+    them (``peak_events``), with the first time at which such a burst begins.
+
+    A user's time is cut into stretches of four spans. What lies within one span after a stretch is
+    also counted from it, so every task orders a bounded time of one user only.
+    """
+    span = span_minutes * 60_000
+    instants = events.groupBy("uid", "event_ms").agg(F.count("*").alias("n"))
+    stretch = F.floor(F.col("event_ms") / (4 * span))
+    own = F.struct(stretch.alias("stretch"), F.lit(True).alias("own"))
+    before = F.struct((stretch - 1).alias("stretch"), F.lit(False).alias("own"))
+    begins_stretch = F.pmod(F.col("event_ms"), F.lit(4 * span)) < span
+    placed = instants.select("*", F.inline(F.when(begins_stretch, F.array(own, before)).otherwise(F.array(own))))
+    following = Window.partitionBy("uid", "stretch").orderBy("event_ms").rangeBetween(0, span - 1)
+    counted = placed.withColumn("within", F.sum("n").over(following)).where("own")
+    peak = F.max(F.struct("within", (-F.col("event_ms")).alias("start")))
+    return counted.groupBy("uid").agg(F.sum("n").alias("events"), peak.alias("peak")).select(
+        "uid", "events", F.col("peak.within").alias("peak_events"), F.timestamp_millis(-F.col("peak.start")).alias("peak_start"))
+
+
+def click_burst_report(spark: SparkSession, folder: str, span_minutes: int = 60) -> DataFrame:
+    """Every user's busiest hour, to find those who click faster than people do."""
+    return bursts(timed_events(click_messages(load_messages(spark, folder))), span_minutes)

@@ -151,3 +151,11 @@ WEEKLY_RETENTION_SQL = CLICK_EVENTS_CTE + """
 SELECT cohort_week, week, cohort_users, count(*) AS users, count(*) / cohort_users AS retention
 FROM active JOIN cohorts USING (uid) JOIN sizes USING (cohort_week) GROUP BY cohort_week, week, cohort_users
 """
+
+BURSTS_SQL = CLICK_EVENTS_CTE + """
+, counted AS (
+  SELECT uid, event_time, count(*) OVER (PARTITION BY uid ORDER BY event_ms RANGE BETWEEN CURRENT ROW AND 3599999 FOLLOWING) AS n FROM timed
+), peaks AS (SELECT uid, count(*) AS events, max(n) AS peak_events FROM counted GROUP BY uid)
+SELECT uid, events, peak_events, min(event_time) AS peak_start
+FROM peaks JOIN counted USING (uid) WHERE n = peak_events GROUP BY uid, events, peak_events
+"""

@@ -60,3 +60,28 @@ SELECT item || CAST(i % 50 AS VARCHAR) AS type, level || CAST(i % 10 AS VARCHAR)
        student, introduction, CAST(DATE '2017-01-01' + CAST(i AS INTEGER) AS DATE) AS in_time
 FROM items, range(1001) r(i)
 """
+
+CATALOG_OVERVIEW_SQL = """
+WITH unique_courses AS (SELECT DISTINCT * FROM courses), cleaned AS (
+  SELECT list_distinct(list_filter(list_transform(string_split(coalesce(type, ''), ','),
+           lambda x: translate(trim(x, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')), lambda x: x <> '')) AS types,
+         nullif(translate(trim(level, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS level,
+         CASE WHEN regexp_full_match(trim(student, ' '), '-?[0-9]+') THEN TRY_CAST(trim(student, ' ') AS BIGINT) END AS student
+  FROM unique_courses
+), single AS (SELECT unnest(CASE WHEN len(types) = 0 THEN [NULL] ELSE types END) AS type, level, student FROM cleaned)
+SELECT type, level, count(*) AS courses, CAST(coalesce(sum(student), 0) AS BIGINT) AS students, count(*) FILTER (student IS NULL) AS unreadable
+FROM single GROUP BY type, level
+"""
+
+SEARCH_INDEX_SQL = r"""
+WITH pages AS (SELECT DISTINCT * FROM courses WHERE url IS NOT NULL), found AS (
+  SELECT url, unnest(regexp_extract_all(coalesce(title, ''), '[\p{L}\p{M}\p{N}]+')) AS term, 1 AS t, 0 AS i FROM pages
+  UNION ALL
+  SELECT url, unnest(regexp_extract_all(coalesce(introduction, ''), '[\p{L}\p{M}\p{N}]+')), 0, 1 FROM pages
+), counted AS (
+  SELECT translate(term, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS term, url,
+         CAST(sum(t) AS BIGINT) AS in_title, CAST(sum(i) AS BIGINT) AS in_introduction
+  FROM found GROUP BY 1, 2
+)
+SELECT *, (in_title + in_introduction) * ln((SELECT count(DISTINCT url) FROM pages) / count(*) OVER (PARTITION BY term)) AS weight FROM counted
+"""

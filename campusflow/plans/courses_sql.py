@@ -122,3 +122,16 @@ SELECT file_path, CAST(line_no AS INTEGER) AS line_no, line AS raw,
 FROM parsed
 WHERE NOT (len(f) = 9 AND regexp_full_match(f[7], '-?[0-9]+') AND TRY_CAST(f[7] AS BIGINT) IS NOT NULL)
 """
+
+COURSE_HISTORY_SQL = SNAPSHOT_LINES_CTE + """
+, days AS (
+  SELECT url, snapshot_day, list_sort(list(DISTINCT type)) AS types, list_sort(list(DISTINCT level)) AS levels, list_sort(list(DISTINCT title)) AS titles
+  FROM valid WHERE url NOT IN ('', 'null') AND snapshot_day IS NOT NULL GROUP BY url, snapshot_day
+), marked AS (
+  SELECT *, CASE WHEN types = lag(types) OVER w AND levels = lag(levels) OVER w AND titles = lag(titles) OVER w THEN 0 ELSE 1 END AS changed
+  FROM days WINDOW w AS (PARTITION BY url ORDER BY snapshot_day)
+), numbered AS (SELECT *, sum(changed) OVER (PARTITION BY url ORDER BY snapshot_day) AS version FROM marked)
+SELECT url, min(snapshot_day) AS valid_from, lead(min(snapshot_day)) OVER (PARTITION BY url ORDER BY version) AS valid_to,
+       types, levels, titles, count(*) AS snapshots
+FROM numbered GROUP BY url, version, types, levels, titles
+"""

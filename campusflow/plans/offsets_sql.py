@@ -81,3 +81,23 @@ SELECT topic, partition, day, min("offset") AS first_offset, max("offset") AS la
        CAST(sum(n - 1) AS BIGINT) AS copies, count(*) FILTER (value IS NULL) AS null_values, CAST(coalesce(sum(skipped), 0) AS BIGINT) AS missing
 FROM ordered GROUP BY topic, partition, day
 """
+
+CONSUMER_READ_AUDIT_SQL = """
+WITH m AS (SELECT DISTINCT topic, partition, "offset" FROM topic_messages),
+ends AS (SELECT topic, partition, max("offset") + 1 AS end_offset FROM m GROUP BY topic, partition),
+c AS (SELECT DISTINCT group_id, topic, partition, committed_at, "offset" FROM consumer_offsets),
+o AS (SELECT *, lag("offset") OVER (PARTITION BY group_id, topic, partition ORDER BY committed_at, "offset") AS previous FROM c),
+stretches AS (
+  SELECT o.*, CASE WHEN previous > end_offset THEN 0 ELSE previous END AS start
+  FROM o JOIN ends e ON o.topic = e.topic AND o.partition = e.partition WHERE "offset" <= end_offset
+), seen AS (
+  SELECT g.group_id, m.topic, m.partition, m."offset", count(s.start) AS n
+  FROM (SELECT DISTINCT group_id, topic, partition FROM c) g JOIN m ON m.topic = g.topic AND m.partition = g.partition
+  LEFT JOIN stretches s ON s.group_id = g.group_id AND s.topic = m.topic AND s.partition = m.partition
+    AND m."offset" >= s.start AND m."offset" < s."offset"
+  GROUP BY ALL
+)
+SELECT group_id, topic, partition, count(*) AS messages, count(*) FILTER (n = 0) AS unread, count(*) FILTER (n = 1) AS read_once,
+       count(*) FILTER (n > 1) AS repeated, CAST(sum(n) AS BIGINT) AS reads
+FROM seen GROUP BY group_id, topic, partition
+"""

@@ -63,7 +63,7 @@ def spark_rows(df):
 # DuckDB result types and the Spark types they stand for.
 SPARK_TYPE_OF = {
     "VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DATE": "date", "DOUBLE": "double",
-    "BOOLEAN": "boolean", "TIMESTAMP WITH TIME ZONE": "timestamp", "BIGINT[]": "array<bigint>",
+    "BOOLEAN": "boolean", "TIMESTAMP WITH TIME ZONE": "timestamp", "BIGINT[]": "array<bigint>", "VARCHAR[]": "array<string>",
     "MAP(VARCHAR, VARCHAR)": "map<string,string>",
 }
 

@@ -4,7 +4,7 @@ tables, on the small scale and on the table copy with nulls, repeated rows and r
 import pytest
 
 from campusflow.plans import (calendar, calendar_build, calendar_sql, categories, categories_sql, click_store, click_users, clicks, clicks_sql,
-                              course_catalog, course_catalog_sql, courses, courses_sql, landing, landing_sql, message_archive,
+                              course_catalog, course_catalog_sql, course_history, course_search, courses, courses_sql, landing, landing_sql, message_archive,
                               offsets, offsets_sql, words, words_sql)
 from campusflow.streaming import clicks as click_streams
 from campusflow.streaming import words as word_streams
@@ -81,6 +81,12 @@ JOBS = [
     (click_users.user_weekly_retention, clicks_sql.WEEKLY_RETENTION_SQL),
     (message_archive.topic_daily_archive, offsets_sql.DAILY_ARCHIVE_SQL),
     (calendar_build.calendar_build, calendar_sql.WHOLE_CALENDAR_SQL),
+    (course_catalog.course_catalog_overview, course_catalog_sql.CATALOG_OVERVIEW_SQL),
+    (course_search.course_search_index, course_catalog_sql.SEARCH_INDEX_SQL),
+    (course_history.course_history, courses_sql.COURSE_HISTORY_SQL),
+    (categories.category_tree_repair, categories_sql.CATEGORY_TREE_REPAIR_SQL),
+    (click_users.click_burst_report, clicks_sql.BURSTS_SQL),
+    (offsets.consumer_read_audit, offsets_sql.CONSUMER_READ_AUDIT_SQL),
 ]
 
 

@@ -1,6 +1,8 @@
 """Forest flattening on the worked example, dirty edges and a chain deeper than 100 levels."""
 
-from campusflow.plans.categories import flatten_categories
+import random
+
+from campusflow.plans.categories import flatten_categories, repair
 
 SCHEMA = "cat_id long, parent_id long, position int, name string"
 
@@ -36,3 +38,32 @@ def test_deep_chain(spark):
     got = _flat(spark, rows)
     assert got[depth][1] == depth and got[depth][2] == list(range(depth + 1)) and got[depth][3] == depth
     assert got[1000][3] == depth + 1
+
+
+def test_repaired_forest_has_only_roots_and_stays_as_it_is(spark):
+    rng = random.Random(5)
+    n = 400
+    parents = {k: rng.choice([None, rng.randrange(n + 40), rng.randrange(n + 40)]) for k in range(n)}
+    parents |= {n + k: n + (k + 1) % 130 for k in range(130)} | {900: 900, 901: n + 7}  # a long cycle, a self-parent and a tail
+    rows = [(k, p, rng.choice([None, 0, 1, 2]), f"c{k}") for k, p in parents.items()]
+    repaired = repair(spark.createDataFrame(rows, "cat_id long, parent_id long, position int, name string")).checkpoint()
+    got = {r["cat_id"]: r for r in repaired.collect()}
+
+    def cycle(k):
+        seen, at = [], parents.get(k)
+        while at is not None and at not in seen:
+            seen.append(at)
+            at = parents.get(at)
+        return seen if k in seen else []
+
+    for k, parent in parents.items():
+        fault = "cycle" if min(cycle(k), default=None) == k else "orphan" if parent is not None and parent not in parents else None
+        assert (got[k]["fault"], got[k]["parent_id"]) == (fault, None if fault else parent)
+    for parent in {r["parent_id"] for r in got.values()}:
+        family = sorted((r for r in got.values() if r["parent_id"] == parent), key=lambda r: r["position"])
+        given = {k: (p is None, p or 0, k) for k, _, p, _ in rows}
+        assert [r["position"] for r in family] == list(range(len(family)))
+        assert [r["cat_id"] for r in family] == sorted((r["cat_id"] for r in family), key=given.get)
+    again = repair(repaired.drop("fault"))
+    assert again.where("fault IS NOT NULL").count() == 0 and again.drop("fault").exceptAll(repaired.drop("fault")).count() == 0
+    assert repair(repaired.drop("fault").limit(0)).count() == 0

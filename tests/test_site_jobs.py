@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from campusflow import tables
-from campusflow.plans import calendar_build, catalog_transfer, click_users, message_archive
+from campusflow.plans import calendar_build, catalog_transfer, click_users, course_history, course_search, message_archive, offsets
 
 MESSAGES = "topic string, partition int, offset long, ts timestamp, value string"
 
@@ -85,3 +85,45 @@ def test_calendar_rejects_and_gaps(spark):
     assert [(r["date"], r["week"], r["source"]) for r in days] == [
         (20200227, 4, "text"), (20200228, 4, "table"), (20200229, 5, "filled"), (20200301, 1, "filled"), (20200302, 1, "text")]
     assert calendar_build.whole_calendar(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_bursts_are_found_wherever_they_start(spark):
+    rng = random.Random(9)
+    hour = 3_600_000
+    times = {user: [rng.choice([rng.randrange(-2 * hour, 12 * hour), 4 * hour - 1, 4 * hour, 5 * hour - 1]) for _ in range(n)]
+             for user, n in (("a", 500), ("b", 3), ("c", 1))}
+    rows = [(user, t) for user, at in times.items() for t in at]
+    got = click_users.bursts(spark.createDataFrame(rows, "uid string, event_ms long")).select("uid", "events", "peak_events", F.unix_millis("peak_start"))
+    for user, events, peak, start in got.collect():
+        counts = {t: sum(t <= other < t + hour for other in times[user]) for t in times[user]}
+        assert (events, peak, start) == (len(times[user]), max(counts.values()), min(t for t, n in counts.items() if n == max(counts.values())))
+
+
+def test_messages_are_counted_below_any_offset(spark):
+    rng = random.Random(2)
+    held = {k for k in range(100_000) if rng.random() < 0.7} - set(range(33_000, 66_000)) | {0, 7, 32_767, 98_303}
+    messages = spark.createDataFrame([("t", 0, k) for k in [*held, 7, 7]], "topic string, partition int, offset long")
+    points = [0, 1, 7, 8, 9, 32_767, 32_768, 32_769, 40_000, 65_536, 98_304, 99_999, 100_000, 5_000_000]
+    below = offsets.messages_below(spark.createDataFrame([("t", 0, k) for k in points], "topic string, partition int, at long"),
+                                   offsets.offset_bitmaps(messages))
+    assert {r["at"]: r["below"] for r in below.collect()} == {k: sum(m < k for m in held) for k in points}
+
+
+def test_a_version_ends_when_the_state_changes_not_when_days_are_missing(spark):
+    lines = [("u", "2020-01-01", "a", "x"), ("u", "2020-01-01", "b", "x"), ("u", "2020-01-05", "b", "x"), ("u", "2020-01-05", "a", "x"),
+             ("u", "2020-01-05", "a", "x"), ("u", "2020-01-06", "a", "x"), ("u", "2020-01-09", "a", "x"), ("u", "2020-01-10", "b", "x"), ("u", "2020-01-10", "a", "x"),
+             ("null", "2020-01-01", "a", "x"), ("", "2020-01-01", "a", "x"), ("v", None, "a", "x")]
+    made = spark.createDataFrame(lines, "url string, day string, type string, level string").select(
+        "url", F.to_date("day").alias("snapshot_day"), "type", "level", F.lit("t").alias("title"))
+    got = [(r["valid_from"].day, r["valid_to"] and r["valid_to"].day, r["types"], r["snapshots"])
+           for r in course_history.versions(made).orderBy("valid_from").collect()]
+    assert got == [(1, 6, ["a", "b"], 2), (6, 10, ["a"], 2), (10, None, ["a", "b"], 1)]
+
+
+def test_search_reads_only_its_terms(spark, small_dir, scratch):
+    courses = tables.load(spark, small_dir, "courses").limit(0).select("url", "title", "introduction")
+    made = spark.createDataFrame([("u1", "Big DATA", "data, data!"), ("u2", "big", None), ("u3", None, ""), (None, "data", "x"), ("u1", "Big DATA", "data, data!")], courses.schema)
+    course_search.write_index(made, f"{scratch}/index")
+    index = course_search.read_index(spark, f"{scratch}/index")
+    assert [(r["url"], round(r["score"], 6)) for r in course_search.search(index, "Data big data").collect()] == [("u1", 3.701302), ("u2", 0.405465)]
+    assert "PushedFilters: [In(term" in course_search.search(index, "data big")._jdf.queryExecution().toString()
