@@ -14,9 +14,11 @@ sample is covered several times or nothing more can be gained.
 
 import re
 import unicodedata
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import takewhile
 from typing import Iterable, Iterator
 
 import numpy as np
@@ -36,6 +38,8 @@ MIN_TOXIC_SHARE = 0.9
 COVER_TIMES = 3
 #: Lexicon candidates, and exception phrases, taken from the labelled documents at most: the most frequent.
 MAX_CANDIDATES = 50_000
+#: An entry gives way to a longer one that stands in at least this share of its toxic documents.
+SAME_DOCUMENTS = 0.9
 
 #: Cyrillic and Greek letters that look like Latin ones, and signs used in place of letters.
 LOOKALIKES = {
@@ -97,7 +101,10 @@ def strength(lexicon: Lexicon, text: str | None) -> float:
         else:
             hits.append((end - length + 1, weight))
     if excepted:
-        hits = [(at, w) for at, w in hits if not any(start <= at < end for start, end in excepted)]
+        starts, ends = np.array(sorted(excepted)).T
+        last_end = np.maximum.accumulate(ends)
+        before = np.searchsorted(starts, [at for at, _ in hits], "right") - 1
+        hits = [(at, w) for (at, w), k in zip(hits, before) if k < 0 or last_end[k] <= at]
     # A word that several entries begin counts once, with the largest weight.
     words: dict[int, float] = {}
     for at, weight in hits:
@@ -105,9 +112,11 @@ def strength(lexicon: Lexicon, text: str | None) -> float:
     return sum(words.values()) / float(np.log2(2 + folded.count(" ") / 100))
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", size: int = LABELLED_DOCUMENTS) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", size: int = LABELLED_DOCUMENTS,
+                  max_candidates: int = MAX_CANDIDATES) -> Lexicon:
     """Learn from up to ``size`` documents of ``labels`` (``doc_id`` and a 0/1 column). Without
-    toxic documents the lexicon is empty and every score is low."""
+    toxic documents the lexicon is empty and every score is low. Entries and exceptions are picked from
+    the ``max_candidates`` most frequent ones each."""
     chosen = labelled_sample(labels, label, size).dropDuplicates(["doc_id"])
     chosen = stored(chosen, "toxicity-labels")
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text IS NOT NULL"), "toxicity-sample")
@@ -128,7 +137,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", size
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     telling = seen.where((F.col("toxic") >= MIN_DOCUMENTS) & (F.col("toxic") >= MIN_TOXIC_SHARE * (F.col("toxic") + F.col("clean"))))
     candidates = {r["entry"]: (r["toxic"], r["clean"]) for r in
-                  telling.orderBy(F.col("toxic").desc(), "entry").limit(MAX_CANDIDATES).collect()}
+                  telling.orderBy(F.col("toxic").desc(), "entry").limit(max_candidates).collect()}
     totals = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
 
     def occurring(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,18 +150,20 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", size
     n_toxic, n_clean = totals.get(1, 0), sum(n for k, n in totals.items() if k != 1)
     entries = tuple((e, float(np.log((candidates[e][0] + 0.5) / (n_toxic + 1)) - np.log((candidates[e][1] + 0.5) / (n_clean + 1))))
                     for e in _cover(toxic_documents))
-    return _calibrate(sample, Lexicon(entries, _exceptions(sample, entries)))
+    return _calibrate(sample, Lexicon(entries, _exceptions(sample, entries, max_candidates)))
 
 
 def _cover(documents: list[list[str]]) -> list[str]:
     """Greedy choice of entries: each adds the most documents that are not yet covered
-    ``COVER_TIMES`` times. Among equals the shortest wins; longer forms of it are then passed over."""
+    ``COVER_TIMES`` times. It is then lengthened as far as nearly the same documents hold it, so that
+    harmless words with the same first letters stay out; longer forms of it are passed over."""
     holders = defaultdict(set)
     for k, entries in enumerate(documents):
         for entry in entries:
             holders[entry].add(k)
     missing = np.full(len(documents), COVER_TIMES)
     gains = {e: len(d) for e, d in holders.items()}
+    by_letters = sorted(holders)
     chosen: list[str] = []
     while gains:
         best = max(gains, key=lambda e: (gains[e], -len(e), e))
@@ -165,13 +176,17 @@ def _cover(documents: list[list[str]]) -> list[str]:
         del gains[best]
         if any(best.startswith(c) for c in chosen):
             continue
+        longer = takewhile(lambda e: e.startswith(best), by_letters[bisect_left(by_letters, best):])
+        best = max((e for e in longer if len(holders[e]) >= SAME_DOCUMENTS * len(holders[best])), key=len)
+        for n in ENTRY_LETTERS:
+            gains.pop(best[:n], None)
         chosen.append(best)
         for k in holders[best]:
             missing[k] -= 1
     return chosen
 
 
-def _exceptions(sample: DataFrame, entries: tuple[tuple[str, float], ...]) -> tuple[str, ...]:
+def _exceptions(sample: DataFrame, entries: tuple[tuple[str, float], ...], max_phrases: int) -> tuple[str, ...]:
     """Whole words and pairs of words that hold an entry but stand mostly in clean documents."""
     lexicon = Lexicon(entries)
 
@@ -193,7 +208,7 @@ def _exceptions(sample: DataFrame, entries: tuple[tuple[str, float], ...]) -> tu
     counted = sample.mapInArrow(phrases, "phrase string, toxic long").groupBy("phrase").agg(
         F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
     harmless = counted.where((F.col("n") >= MIN_DOCUMENTS) & (F.col("toxic") <= 0.25 * F.col("n")))
-    return tuple(sorted(r["phrase"] for r in harmless.orderBy(F.col("n").desc(), "phrase").limit(MAX_CANDIDATES).collect()))
+    return tuple(sorted(r["phrase"] for r in harmless.orderBy(F.col("n").desc(), "phrase").limit(max_phrases).collect()))
 
 
 def _calibrate(sample: DataFrame, lexicon: Lexicon) -> Lexicon:
