@@ -68,14 +68,15 @@ class _PieceIds(dict):
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level BPE file of the ``tokenizers`` library. Strings of special
-    tokens inside a text are ordinary text."""
+    """Encodes texts with a byte-level BPE file of the ``tokenizers`` library, to the ids that the
+    library gives for the whole text. A special token's string inside a text gets that token's id."""
 
     def __init__(self, tokenizer_file: str, remembered: int = REMEMBERED_WORDS):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        #: Texts that hold one of these are encoded whole.
+        self._undivided = [_MARK, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())]
         self._remembered = remembered
         self._forget()
 
@@ -115,8 +116,8 @@ class TextEncoder:
     def _documents(self, texts: list[str]) -> list[np.ndarray]:
         if len(self._numbers) > self._remembered:
             self._forget()
-        # Texts that hold the mark themselves are encoded whole; here they count as empty.
-        marked = {k: text for k, text in enumerate(texts) if _MARK in text}
+        # Texts that are encoded whole count as empty here.
+        marked = {k: text for k, text in enumerate(texts) if any(part in text for part in self._undivided)}
         joined = "".join(mark_words(text) + 2 * _MARK if text and k not in marked else _MARK for k, text in enumerate(texts))
         split = pc.split_pattern(pa.array([joined], pa.large_string()), _MARK).values
         words = split.slice(0, len(split) - 1).dictionary_encode()
