@@ -2,11 +2,12 @@
 
 Each existing shard supplies its bytes; each shard of the new layout has a capacity. Bytes that
 stay in place cost nothing, moved bytes cost one each (or what a given cost table says), and the
-cheapest flow from supplies to capacities says how many bytes go from where to where. A shard
-is moved in blocks: documents dealt by a hash of their id, a fixed number of blocks for each new
-shard. The flow is solved and the blocks are dealt on the driver, which sees one row per block
-and never one per document. Documents are then moved by one shuffle, and only shards whose
-content changes are written.
+cheapest flow from supplies to capacities says how many bytes go from where to where. Old shards
+that have no place in the new layout must move in any case, so they form one common supply, and
+the flow stays small however many there are. A shard is moved in blocks: documents dealt by a
+hash of their id, of a bounded size. The flow is solved and the blocks are dealt on the driver,
+which sees one row per block and never one per document or file. Documents are then moved by one
+shuffle, and only shards whose content changes are written.
 """
 
 from __future__ import annotations
@@ -15,14 +16,16 @@ import heapq
 from collections import defaultdict
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..tables import load
 from .staging import stored
 
+#: Blocks for each new shard at least; there are more once a block would pass ``BLOCK_BYTES``.
 BLOCKS_PER_SHARD = 512
+BLOCK_BYTES = 256 << 20
 FILE_BYTES = 64 << 20
 
 
@@ -82,21 +85,22 @@ def deal_blocks(blocks: Sequence[tuple[int, int, int]], flow: dict[tuple[int, in
 
 def plan_moves(docs: DataFrame, shards: int, blocks_per_shard: int = BLOCKS_PER_SHARD,
                file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Plan for ``docs`` (``doc_id``, ``size``, ``old_shard`` from 0): one row per block with
-    ``old_shard``, ``block``, ``of`` (number of blocks its shard is cut into), the new ``shard``,
+    """Plan for ``docs`` (``doc_id``, ``size``, ``supply`` from :func:`supply`): one row per block with
+    ``supply``, ``block``, ``of`` (number of blocks its supply is cut into), the new ``shard``,
     the ``part`` file of it, ``first_slot`` and whether the shard's content ``changes``."""
-    old = sorted(r[0] for r in docs.select("old_shard").distinct().collect())
-    of = max(1, -(-blocks_per_shard * shards // max(1, len(old))))
-    counted = docs.groupBy("old_shard", F.pmod(F.xxhash64("doc_id"), F.lit(of)).alias("block")).agg(
+    sizes = {r["supply"]: r["bytes"] for r in docs.groupBy("supply").agg(F.sum("size").alias("bytes")).collect()}
+    old = sorted(sizes)
+    blocks = max(blocks_per_shard * shards, -(-sum(sizes.values()) // BLOCK_BYTES))
+    # Blocks are about equally large in all supplies.
+    of = {i: max(1, -(-blocks * sizes[i] // sum(sizes.values()))) for i in old}
+    cuts = docs.sparkSession.createDataFrame(list(of.items()), "supply int, of long")
+    counted = docs.join(F.broadcast(cuts), "supply").groupBy("supply", F.pmod(F.xxhash64("doc_id"), F.col("of")).alias("block")).agg(
         F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()
-    supply: dict[int, int] = defaultdict(int)
-    for r in counted:
-        supply[r["old_shard"]] += r["bytes"]
-    total = sum(supply.values())
+    total = sum(sizes.values())
     capacity = [total // shards + (k < total % shards) for k in range(shards)]
     stay = [[0.0 if i == j else 1.0 for j in range(shards)] for i in old]
-    flow = cheapest_flow([supply[i] for i in old], capacity, stay)
-    placed = deal_blocks([(r["old_shard"], r["block"], r["bytes"]) for r in counted],
+    flow = cheapest_flow([sizes[i] for i in old], capacity, stay)
+    placed = deal_blocks([(r["supply"], r["block"], r["bytes"]) for r in counted],
                          {(old[i], j): v for (i, j), v in flow.items()})
     content = defaultdict(set)
     for (source, _), new in placed.items():
@@ -106,24 +110,33 @@ def plan_moves(docs: DataFrame, shards: int, blocks_per_shard: int = BLOCKS_PER_
     slots: dict[int, int] = defaultdict(int)
     filled: dict[int, int] = defaultdict(int)
     plan = []
-    for r in sorted(counted, key=lambda r: (r["old_shard"], r["block"])):
-        new = placed[(r["old_shard"], r["block"])]
-        plan.append((r["old_shard"], r["block"], of, new, filled[new] // file_bytes, slots[new], new not in same))
+    for r in sorted(counted, key=lambda r: (r["supply"], r["block"])):
+        new = placed[(r["supply"], r["block"])]
+        plan.append((r["supply"], r["block"], of[r["supply"]], new, filled[new] // file_bytes, slots[new], new not in same))
         slots[new] += r["rows"]
         filled[new] += r["bytes"]
     return docs.sparkSession.createDataFrame(
-        plan, "old_shard int, block long, of long, shard int, part long, first_slot long, changes boolean")
+        plan, "supply int, block long, of long, shard int, part long, first_slot long, changes boolean")
 
 
-def place(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """``docs`` with their new ``shard``, ``part``, gapless ``slot`` from 0 in the shard, and
-    ``changes``. The plan has a fixed number of rows per shard, so it is sent to every task."""
-    blocked = docs.join(F.broadcast(plan), (docs["old_shard"] == plan["old_shard"])
-                        & (F.pmod(F.xxhash64(docs["doc_id"]), plan["of"]) == plan["block"]))
-    moved = blocked.select(*[docs[c] for c in docs.columns], "shard", "part", "block", "first_slot", "changes")
-    in_block = Window.partitionBy("shard", "part", "old_shard", "block").orderBy("doc_id")
-    return moved.repartition("shard", "part").withColumn(
-        "slot", F.col("first_slot") + F.row_number().over(in_block) - 1).drop("block", "first_slot")
+def supply(old_shard: Column, shards: int) -> Column:
+    """The old shard's number where it keeps a place among ``shards`` new ones, else ``shards``."""
+    return F.when(old_shard.between(0, shards - 1), old_shard).otherwise(F.lit(shards)).cast("int")
+
+
+def place(docs: DataFrame, plan: DataFrame, shards: int) -> DataFrame:
+    """``docs`` (``doc_id``, ``old_shard`` and others) with their new ``shard``, ``part``, gapless ``slot``
+    from 0 in the shard, and ``changes``. The plan has a row for each block, some 50 bytes for
+    256 MB of documents, so it is sent to every task."""
+    names = {c: f"_plan_{c}" for c in plan.columns}
+    moves = F.broadcast(plan.withColumnsRenamed(names))
+    rows = docs.drop("shard", "part", "slot", "changes")
+    blocked = rows.join(moves, (supply(F.col("old_shard"), shards) == F.col("_plan_supply"))
+                        & (F.pmod(F.xxhash64("doc_id"), F.col("_plan_of")) == F.col("_plan_block")))
+    in_block = Window.partitionBy("_plan_shard", "_plan_part", "_plan_supply", "_plan_block").orderBy("doc_id")
+    slot = F.col("_plan_first_slot") + F.row_number().over(in_block) - 1
+    return blocked.repartition("_plan_shard", "_plan_part").select(
+        *rows.columns, F.col("_plan_shard").alias("shard"), F.col("_plan_part").alias("part"), F.col("_plan_changes").alias("changes"), slot.alias("slot"))
 
 
 def reshard(docs: DataFrame, shards: int, out: str) -> DataFrame:
@@ -132,29 +145,31 @@ def reshard(docs: DataFrame, shards: int, out: str) -> DataFrame:
 
     A document's size is its text's UTF-8 bytes plus one; a null text has none. Shards whose
     content stays exactly as it is are not written again: their rows come from the old files.
-    Rows that share a ``doc_id`` stay together. Columns besides these three are kept.
+    Rows that share a ``doc_id`` stay together. Old shards from number ``shards`` on, or without a
+    number, are dissolved. Other columns are kept, except those named ``size``, ``shard``, ``part``,
+    ``slot`` and ``changes``, which the new layout replaces. An empty table gives an empty layout.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    sizes = stored(docs.select("doc_id", "old_shard", size.alias("size")), "shard-sizes")
+    sizes = stored(docs.select("doc_id", supply(F.col("old_shard"), shards).alias("supply"), size.alias("size")), "shard-sizes")
     plan = plan_moves(sizes, shards)
     moved, unmoved = plan.where("changes"), plan.where("NOT changes")
-    placed = place(docs, moved).withColumn("size", size)
+    placed = place(docs, moved, shards).withColumn("size", size)
     placed.write.partitionBy("shard").parquet(out)
     layout = docs.sparkSession.read.schema(placed.schema).parquet(out)
     if not unmoved.isEmpty():
-        layout = layout.unionByName(place(docs, unmoved).withColumn("size", size))
+        layout = layout.unionByName(place(docs, unmoved, shards).withColumn("size", size))
     return layout.drop("changes", "part")
 
 
 def resharded_documents(spark, folder: str, shards: int = 8, out: str | None = None) -> DataFrame:
     """Move the table ``documents`` in ``folder`` from its present files to ``shards`` shards of
-    nearly equal bytes. Each file is an old shard, in order of name; the first ones keep their
-    place in the new layout."""
+    nearly equal bytes. Each file is an old shard; the first ones by name keep their place in the
+    new layout, and ``old_shard`` is null for the others."""
     docs = load(spark, folder, "documents")
     located = docs.select("doc_id", "text", F.col("_metadata.file_path").alias("_file"))
-    files = sorted(r[0] for r in located.select("_file").distinct().collect())
-    numbers = spark.createDataFrame([(f, k) for k, f in enumerate(files)], "_file string, old_shard int")
-    numbered = located.join(F.broadcast(numbers), "_file").drop("_file")
+    first = located.select("_file").distinct().orderBy("_file").limit(shards).collect()
+    numbers = spark.createDataFrame([(r["_file"], k) for k, r in enumerate(first)], "_file string, old_shard int")
+    numbered = located.join(F.broadcast(numbers), "_file", "left").drop("_file")
     layout = reshard(numbered, shards, out or new_work_dir(spark, "shards"))
     crc = F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
     return layout.select("doc_id", "size", crc.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
