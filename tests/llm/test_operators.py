@@ -11,6 +11,7 @@ import re
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from campusflow.llm import (components, exact_dedup, importance, line_dedup, mixing, near_dedup, packing, quality_rules,
                             resharding, token_files, tokens, toxicity)
@@ -72,15 +73,39 @@ def test_resharding_keeps_every_document_and_evens_out(spark, scratch):
         assert sorted(shard["slot"]) == list(range(len(shard)))
 
 
+@pytest.mark.parametrize("rows", [[], [(None, None, None), (1, "", 0), (2, None, 7), (2, None, 7), (3, "é" * 9000, None), (4, "x", -1)]], ids=["empty", "odd"])
+def test_resharding_odd_rows_and_clashing_columns(spark, scratch, rows):
+    docs = spark.createDataFrame([(*r, "kept", "given") for r in rows], "doc_id long, text string, old_shard int, plan string, shard string")
+    found = resharding.reshard(docs, 3, f"{scratch}/shards").toPandas()
+    assert len(found) == len(rows) and set(found["plan"]) <= {"kept"} and set(found["shard"]) <= {0, 1, 2}
+    assert sorted(found["size"]) == sorted(len((t or "").encode()) + 1 for _, t, _ in rows)
+    for _, shard in found.groupby("shard"):
+        assert sorted(shard["slot"]) == list(range(len(shard)))
+
+
+def test_resharding_moves_no_more_than_it_must(spark, scratch):
+    # Shards 0 and 1 keep their place and are short of bytes; the 300 others are dissolved into 0, 1 and 2.
+    docs = spark.createDataFrame([(k, "z" * 99, k % 2 if k < 100 else k) for k in range(400)], "doc_id long, text string, old_shard int")
+    rows = resharding.reshard(docs, 3, f"{scratch}/shards").toPandas()
+    assert (rows[rows["old_shard"] < 2]["shard"] == rows[rows["old_shard"] < 2]["old_shard"]).all()
+    assert rows.groupby("shard").size().between(133, 134).all()
+
+
+def test_shards_that_are_even_already_are_not_written(spark, scratch):
+    docs = spark.createDataFrame([(k, "zz", k % 4) for k in range(80)], "doc_id long, text string, old_shard int")
+    rows = resharding.reshard(docs, 4, f"{scratch}/shards").toPandas()
+    assert (rows["shard"] == rows["old_shard"]).all() and not [f for f in os.listdir(f"{scratch}/shards") if f.startswith("shard=")]
+
+
 def test_remembered_words_give_the_ids_of_whole_texts(tokenizer):
-    encoder = tokens.TextEncoder(tokenizer, remembered=50)
+    encoder, library = tokens.TextEncoder(tokenizer, remembered=50), Tokenizer.from_file(tokenizer)
     rng = random.Random(5)
     texts = ["don't  stop\n\n now ", " a", "\t", "é  b", "<|endoftext|> x<|endoftext|>", "a\x1c b", "a\n\n\nb", "a\0b", None, "",
              *(" ".join(words(k, 30)) for k in range(5)), *("".join(rng.choices(" \n\tab.'é\x1c\xa0", k=12)) for _ in range(500)),
              *("".join(rng.choices([" ", " ", "\n", "it's", "'ll", "the", "12", "²", "x×y", "Ж", "中", "ª", "_", ",", "...", "\0"], k=9)) for _ in range(500))]
     for _ in range(2):
         for text, ids in zip(texts, encoder.documents(texts), strict=True):
-            assert ids.tolist() == encoder._tokenizer.encode(text or "", add_special_tokens=False).ids + [tokens.END_OF_DOCUMENT]
+            assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids + [tokens.END_OF_DOCUMENT]
 
 
 def test_token_files_round_trip_and_notice_damage(spark, scratch, tokenizer):
@@ -242,6 +267,19 @@ def test_lexicon_folds_letters_and_respects_exceptions():
     assert toxicity.strength(lexicon, "a trash can") == toxicity.strength(lexicon, None) == 0
 
 
+def test_exceptions_cover_only_what_lies_inside_them():
+    lexicon = toxicity.Lexicon((("trash", 5.0), ("scum", 5.0)), ("trash can", "old trash can lid", "pond scum"))
+    text = "old trash can lid, trash, can trash can trash; pond scum scum"
+    assert toxicity.strength(lexicon, text) == pytest.approx(10 / np.log2(2 + 0.13))
+
+
+def test_lexicon_leaves_words_with_the_same_first_letters(spark):
+    rows = [(k, " ".join(words(k, 30) + (["pathetic", "moron"] if k % 4 == 0 else [])), "s") for k in range(200)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(200)], "doc_id long, toxic int")
+    lexicon = toxicity.learn_lexicon(frame(spark, rows), labels)
+    assert lexicon.score(toxicity.strength(lexicon, "The path to Morocco.")) < 0.5 < lexicon.score(toxicity.strength(lexicon, "Pathetic m0ron!"))
+
+
 def test_toxicity_on_held_out_documents(spark):
     insults = ["blorgy", "snarfle", "grumpkin"]
     rows = [(k, " ".join(words(k, 40) + ([insults[k % 3], insults[(k + 1) % 3]] if k % 5 == 0 else [])), "s") for k in range(400)]
