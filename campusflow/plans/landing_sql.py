@@ -41,3 +41,26 @@ SELECT regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS folder, count(*) AS files
        CAST(sum(size) AS BIGINT) AS bytes, min(modified) AS first_modified, max(modified) AS last_modified
 FROM course_files GROUP BY 1
 """
+
+# Export runs at RUN/attempt-N/NAME: the data files of each run's latest finished attempt, and their lines' fields.
+COURSE_EXPORT_PUBLISH_SQL = r"""
+WITH export AS (
+  SELECT *, CAST(regexp_extract(file_path, '/attempt-([0-9]+)/', 1) AS INTEGER) AS attempt, split_part(file_path, '/', 4) AS run,
+         split_part(file_path, '/', 6) AS name
+  FROM course_files WHERE regexp_full_match(file_path, '/staging/course-export/[^/]+/attempt-[0-9]+/[^/]+')
+), runs AS (
+  SELECT run, max(attempt) FILTER (WHERE name = '_SUCCESS') AS attempt FROM export GROUP BY run
+), parts AS (
+  SELECT run, content FROM export JOIN runs USING (run, attempt) WHERE starts_with(name, 'part-')
+), lines AS (
+  SELECT run, string_split(line, ',') AS f
+  FROM (SELECT run, regexp_replace(unnest(string_split(content, chr(10))), '\r$', '') AS line FROM parts) WHERE line <> ''
+), checked AS (
+  SELECT run, CASE WHEN len(f) = 9 AND regexp_full_match(f[7], '-?[0-9]+') THEN TRY_CAST(f[7] AS BIGINT) END AS student FROM lines
+)
+SELECT run, attempt, (SELECT count(*) FROM parts p WHERE p.run = r.run) AS files,
+       (SELECT count(student) FROM checked c WHERE c.run = r.run) AS courses,
+       (SELECT CAST(coalesce(sum(student), 0) AS BIGINT) FROM checked c WHERE c.run = r.run) AS students,
+       (SELECT count(*) - count(student) FROM checked c WHERE c.run = r.run) AS rejects
+FROM runs r
+"""

@@ -4,7 +4,7 @@ tables, on the small scale and on the table copy with nulls, repeated rows and r
 import pytest
 
 from campusflow.plans import (calendar, calendar_build, calendar_sql, categories, categories_sql, click_store, click_users, clicks, clicks_sql,
-                              course_catalog, course_catalog_sql, course_history, course_search, courses, courses_sql, landing, landing_sql, message_archive,
+                              course_catalog, course_catalog_sql, course_export, course_history, course_search, courses, courses_sql, landing, landing_sql, message_archive,
                               offsets, offsets_sql, words, words_sql)
 from campusflow.streaming import clicks as click_streams
 from campusflow.streaming import words as word_streams
@@ -70,6 +70,7 @@ JOBS = [
     (landing.ingest_by_path_token, landing_sql.INGEST_BY_PATH_TOKEN_SQL),
     (landing.file_inventory, landing_sql.FILE_INVENTORY_SQL),
     (landing.consolidate_dataset, landing_sql.CONSOLIDATE_DATASET_SQL),
+    (course_export.course_export_publish, landing_sql.COURSE_EXPORT_PUBLISH_SQL),
     (categories.flatten_hierarchy, categories_sql.FLATTEN_HIERARCHY_SQL),
     (categories.category_parent_join, categories_sql.CATEGORY_PARENT_JOIN_SQL),
     (click_streams.click_running_totals, clicks_sql.RUNNING_TOTALS_SQL),
