@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..tables import load
 from .staging import shuffle_partitions, stored
-from .tokens import REMEMBERED_WORDS, default_tokenizer, text_encoder
+from .tokens import REMEMBERED_WORDS, TextEncoder, default_tokenizer, text_encoder
 
 CAPACITY = 1024
 #: Lengths are rounded up to multiples of this many tokens when patterns are sought.
@@ -38,14 +38,16 @@ MAX_ROUNDS = 6_000
 PIECE_COLUMNS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 
 
-def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, remembered: int = REMEMBERED_WORDS) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, remembered: int = REMEMBERED_WORDS,
+                  keep_encoder: bool = True) -> DataFrame:
     """Pieces of at most ``capacity`` ids that together hold every document (``doc_id``,
     ``text``) once, with their ids (32-bit little-endian) and checksum. Each document ends with
     the end-of-document id, so a null or empty text gives one piece of length 1. Fewer
-    ``remembered`` words take less memory and more time."""
+    ``remembered`` words take less memory and more time; so does an encoder that Python workers do
+    not keep for their next tasks, which may be those of another job."""
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_file, remembered)
+        encoder = (text_encoder if keep_encoder else TextEncoder)(tokenizer_file, remembered)
         schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                             ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())])
         for batch in batches:
