@@ -35,8 +35,8 @@ def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents' token ids into training sequences."""
-    # Workers still hold memory of the stages before, so the encoder gets less.
-    pieces = stored(packing.cut_documents(docs, tokens.default_tokenizer(), remembered=300_000), "pieces")
+    # Workers still hold memory of the stages before, so the encoder gets less, and they do not keep it.
+    pieces = stored(packing.cut_documents(docs, tokens.default_tokenizer(), remembered=300_000, keep_encoder=False), "pieces")
     return packing.sequences(packing.pack(pieces))
 
 
