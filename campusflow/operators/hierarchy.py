@@ -8,10 +8,12 @@ Nodes whose chain reaches a missing parent disappear with that parent; nodes on
 cycle are dropped once their segment repeats a node. Each round's climbing rows are stored in
 the shared checkpoint folder, which cuts the plan's lineage and survives lost executors.
 
-Pre-order ranks follow from subtree sizes: a node's offset below its parent is one plus the
-sizes of its earlier siblings, and its rank is the sum of the offsets along its path. Sibling
-sums use :func:`campusflow.operators.prefix.exclusive_running_sum`, so a parent with a huge
-number of children is spread over many tasks.
+Pre-order ranks come from sorting. Every node carries its place: a text that holds, for each level
+of its path, the node's number among its siblings, in a form that sorts like the number. A parent's
+place begins the places of all below it, so sorting a tree by place is the pre-order walk. Numbers
+and ranks use :func:`campusflow.operators.prefix.exclusive_running_sum`, so a parent with a huge
+number of children, or a huge tree, is spread over many tasks, and paths are never expanded into
+one row for each ancestor.
 """
 
 from __future__ import annotations
@@ -24,29 +26,36 @@ from pyspark.sql import functions as F
 from .prefix import exclusive_running_sum
 
 
-def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str, max_rounds: int = 64) -> DataFrame:
-    """``(id, path)`` for every node whose parent chain ends at a root (null parent).
+def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str, place_col: str, max_rounds: int = 64) -> DataFrame:
+    """``(id, path, place)`` for every node whose parent chain ends at a root (null parent); ``place``
+    is the text of ``place_col`` of all nodes on the path, joined from the root down.
 
     Each round stores only the rows still climbing; rows that reached a root stay where they
     were stored, so a finished path is written once rather than once per round.
     """
-    first = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("anc"),
-                         F.array(F.col(id_col)).alias("seg")).checkpoint(eager=True)
+    first = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("anc"), F.array(F.col(id_col)).alias("seg"),
+                         F.col(place_col).alias("place")).checkpoint(eager=True)
     finished = [first.where(F.col("anc").isNull())]
     active = first.where(F.col("anc").isNotNull())
     for _ in range(max_rounds):
         if active.isEmpty():
             break
         lookup = reduce(DataFrame.unionByName, finished + [active]).select(
-            F.col("id").alias("_aid"), F.col("anc").alias("_aanc"), F.col("seg").alias("_aseg"))
+            F.col("id").alias("_aid"), F.col("anc").alias("_aanc"), F.col("seg").alias("_aseg"), F.col("place").alias("_aplace"))
         stepped = active.join(lookup, active["anc"] == lookup["_aid"], "inner").select(
-            "id", F.col("_aanc").alias("anc"), F.concat("_aseg", "seg").alias("seg"))
+            "id", F.col("_aanc").alias("anc"), F.concat("_aseg", "seg").alias("seg"), F.concat("_aplace", "place").alias("place"))
         moved = stepped.where(F.size(F.array_distinct("seg")) == F.size("seg")).checkpoint(eager=True)
         finished.append(moved.where(F.col("anc").isNull()))
         active = moved.where(F.col("anc").isNotNull())
     else:
         raise RuntimeError("hierarchy deeper than 2**max_rounds levels")
-    return reduce(DataFrame.unionByName, finished).select("id", F.col("seg").alias("path"))
+    return reduce(DataFrame.unionByName, finished).select("id", F.col("seg").alias("path"), "place")
+
+
+def sortable_number(number: Column) -> Column:
+    """A whole number from 0 as text that sorts like the number: a letter for its length, then its digits."""
+    digits = number.cast("string")
+    return F.concat(F.char(F.length(digits) + 64), digits)
 
 
 def flatten_forest(nodes: DataFrame, id_col: str, parent_col: str, sibling_order: list[Column]) -> DataFrame:
@@ -54,18 +63,15 @@ def flatten_forest(nodes: DataFrame, id_col: str, parent_col: str, sibling_order
 
     ``sibling_order`` orders children of one parent, for example position then id.
     """
-    paths = ancestor_paths(nodes, id_col, parent_col).withColumnRenamed("id", id_col)
-    pairs = paths.select(id_col, F.posexplode("path").alias("level", "anc"))
-    sizes = pairs.groupBy("anc").agg(F.count(F.lit(1)).alias("size"))
-    placed = paths.join(nodes, id_col).join(sizes.withColumnRenamed("anc", id_col), id_col)
-    children = placed.where(F.size("path") > 1).drop("path")
-    before = exclusive_running_sum(children, parent_col, sibling_order, "size", "_before")
-    offsets = before.select(F.col(id_col).alias("anc"), (F.col("_before") + 1).alias("offset"))
-    ranks = pairs.where(F.col("level") > 0).join(offsets, "anc").groupBy(id_col).agg(
-        F.sum("offset").alias("preorder"))
-    return paths.join(ranks, id_col, "left").select(
-        id_col, F.col("path")[0].alias("root_id"), (F.size("path") - 1).cast("int").alias("depth"),
-        "path", F.coalesce(F.col("preorder"), F.lit(0)).cast("bigint").alias("preorder"))
+    counted = nodes.withColumn("_one", F.lit(1))
+    children = exclusive_running_sum(counted.where(F.col(parent_col).isNotNull()), parent_col, sibling_order, "_one", "_nth")
+    placed = children.select(id_col, parent_col, sortable_number(F.col("_nth")).alias("_place")).unionByName(
+        nodes.where(F.col(parent_col).isNull()).select(id_col, parent_col, F.lit("").alias("_place")))
+    paths = ancestor_paths(placed, id_col, parent_col, "_place").withColumnRenamed("id", id_col)
+    trees = paths.select(id_col, F.col("path")[0].alias("root_id"), "place", F.lit(1).alias("_one"))
+    ranks = exclusive_running_sum(trees, "root_id", [F.col("place")], "_one", "preorder").select(id_col, "root_id", "preorder")
+    return paths.join(ranks, id_col).select(
+        id_col, "root_id", (F.size("path") - 1).cast("int").alias("depth"), "path", F.col("preorder").cast("bigint").alias("preorder"))
 
 
 def smallest_on_cycles(links: DataFrame, max_rounds: int = 64) -> DataFrame:

@@ -40,6 +40,22 @@ def test_deep_chain(spark):
     assert got[1000][3] == depth + 1
 
 
+def test_many_siblings_keep_their_order(spark):
+    n = 120
+    rows = [(0, None, 0, "r")] + [(i, 0, n - i, "child") for i in range(1, n + 1)] + [(1000 + i, i, None, "leaf") for i in range(1, n + 1)]
+    got = _flat(spark, rows)
+    assert [got[i][3] for i in range(n, 0, -1)] == list(range(1, 2 * n, 2))
+    assert all(got[1000 + i][3] == got[i][3] + 1 for i in range(1, n + 1))
+
+
+def test_paths_are_not_expanded_into_rows(spark, capsys):
+    rows = [(0, None, 0, "r")] + [(i, i - 1, 0, "n") for i in range(1, 20)]
+    flat = flatten_categories(spark.createDataFrame(rows, SCHEMA))
+    flat.explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "explode" not in plan
+
+
 def test_repaired_forest_has_only_roots_and_stays_as_it_is(spark):
     rng = random.Random(5)
     n = 400
